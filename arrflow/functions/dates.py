@@ -19,7 +19,7 @@ def parse_day_first(text: Column | str, fmt: str = DAY_FIRST) -> Column:
     leading zeros such as ``001/02/2020``.
     """
     col = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_date(col, F.lit(fmt))
+    parsed = F.try_to_date(col, fmt)
     if fmt == DAY_FIRST:
         return F.when(col.rlike(_DAY_FIRST_SHAPE), parsed)
     return parsed

@@ -104,6 +104,8 @@ def read_ledger_csv(spark: SparkSession, path: str,
            .option("mode", "PERMISSIVE")
            .option("multiLine", multi_line)
            .csv(path))
+    # A byte-order mark is not part of the first column's name.
+    raw = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
     missing = [c for c in BUSINESS_COLUMNS if c not in raw.columns]
     if missing:
         raise LedgerSchemaError(f"CSV files lack columns: {missing}")

@@ -57,10 +57,17 @@ def align_revenue_volume(series: DataFrame, as_of: int,
     keys = ["customer", "product"]
     p = F.col(period_col)
     w = Window.partitionBy(*keys).orderBy(period_col)
-    adjacent = F.lag(period_col).over(w) == p - 1
-    prev_rev = F.when(adjacent, F.lag("rev").over(w)).otherwise(_zero())
-    prev_qty = F.when(adjacent, F.lag("qty").over(w)).otherwise(_zero())
-    next_p = F.lead(period_col).over(w)
+    extra = [c for c in series.columns
+             if c not in ("customer", "product", period_col, "rev", "qty")]
+    windowed = (series.filter(p <= F.lit(as_of))
+                .withColumns({"_prev_p": F.lag(period_col).over(w),
+                              "_prev_rev": F.lag("rev").over(w),
+                              "_prev_qty": F.lag("qty").over(w),
+                              "_next_p": F.lead(period_col).over(w)}))
+    adjacent = F.col("_prev_p") == p - 1
+    prev_rev = F.when(adjacent, F.col("_prev_rev")).otherwise(_zero())
+    prev_qty = F.when(adjacent, F.col("_prev_qty")).otherwise(_zero())
+    next_p = F.col("_next_p")
     own = F.struct(p.alias(period_col), prev_rev.cast(TOTAL).alias("rev0"),
                    prev_qty.cast(TOTAL).alias("qty0"),
                    F.col("rev").alias("rev1"), F.col("qty").alias("qty1"))
@@ -69,10 +76,7 @@ def align_revenue_volume(series: DataFrame, as_of: int,
                      _zero().alias("rev1"), _zero().alias("qty1"))
     gap_after = (next_p.isNull() | (next_p != p + 1)) & (p + 1 <= F.lit(as_of))
     steps = F.when(gap_after, F.array(own, after)).otherwise(F.array(own))
-    extra = [c for c in series.columns
-             if c not in ("customer", "product", period_col, "rev", "qty")]
-    return (series.filter(p <= F.lit(as_of))
-            .select(*keys, *extra, F.inline(steps)))
+    return windowed.select(*keys, *extra, F.inline(steps))
 
 
 def split_effects(aligned: DataFrame, mix_keys: list[str]) -> DataFrame:

@@ -36,9 +36,11 @@ def align_periods(series: DataFrame, keys: list[str], as_of: int,
     """
     p = F.col(period_col)
     w = Window.partitionBy(*keys).orderBy(period_col)
-    prev_p = F.lag(period_col).over(w)
-    prev_v = F.lag("value").over(w)
-    next_p = F.lead(period_col).over(w)
+    windowed = (series.filter(p <= F.lit(as_of))
+                .withColumns({"_prev_p": F.lag(period_col).over(w),
+                              "_prev_v": F.lag("value").over(w),
+                              "_next_p": F.lead(period_col).over(w)}))
+    prev_p, prev_v, next_p = F.col("_prev_p"), F.col("_prev_v"), F.col("_next_p")
     value = F.col("value").cast(TOTAL)
     own = F.struct(p.alias(period_col),
                    F.when(prev_p == p - 1, prev_v.cast(TOTAL))
@@ -48,8 +50,7 @@ def align_periods(series: DataFrame, keys: list[str], as_of: int,
                      value.alias("prior_value"), _zero().alias("value"))
     gap_after = (next_p.isNull() | (next_p != p + 1)) & (p + 1 <= F.lit(as_of))
     steps = F.when(gap_after, F.array(own, after)).otherwise(F.array(own))
-    return (series.filter(p <= F.lit(as_of))
-            .select(*keys, F.inline(steps)))
+    return windowed.select(*keys, F.inline(steps))
 
 
 def with_delta(aligned: DataFrame) -> DataFrame:

@@ -331,17 +331,17 @@ q AS (SELECT period, SUM(delta) AS net, SUM(prior_value) AS opening
 b AS (SELECT MIN(period) AS f, (SELECT y FROM as_of) AS l FROM q),
 seq AS (SELECT unnest(range(f, l + 1)) AS period, f, l FROM b),
 steps AS (
-  SELECT 2 * s.f - 1 AS k, CAST(floor(s.f / 4) - 1 AS VARCHAR) AS period_label,
+  SELECT 2 * s.f - 1 AS k, CAST(s.f // 4 - 1 AS VARCHAR) AS period_label,
          'initial' AS step_label, 'absolute' AS measure,
          CAST(q.opening AS DECIMAL(38,2)) AS amount
   FROM b s JOIN q ON q.period = s.f
   UNION ALL
-  SELECT 2 * s.period, CAST(floor(s.period / 4) AS VARCHAR),
+  SELECT 2 * s.period, CAST(s.period // 4 AS VARCHAR),
          'q' || CAST(s.period % 4 + 1 AS VARCHAR), 'relative',
          CAST(COALESCE(q.net, 0) AS DECIMAL(38,2))
   FROM seq s LEFT JOIN q USING (period)
   UNION ALL
-  SELECT 2 * s.period + 1, CAST(floor(s.period / 4) AS VARCHAR), 'total',
+  SELECT 2 * s.period + 1, CAST(s.period // 4 AS VARCHAR), 'total',
          'total', CAST(NULL AS DECIMAL(38,2))
   FROM seq s WHERE s.period % 4 = 3 OR s.period = s.l)
 SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS step_no,

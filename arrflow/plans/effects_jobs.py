@@ -120,6 +120,8 @@ def effects_ctes(grain: Grain = Grain.YEAR, by_unit: bool = False) -> str:
                  "FROM product_catalog) pc USING (product)" if by_unit else "")
     unit_col = "pc.unit" if by_unit else "NULL"
     group = "customer, period" + (", unit" if by_unit else "")
+    on = " AND ".join(f"u.{c} IS NOT DISTINCT FROM t.{c}"
+                      for c in group.split(", "))
     return f"""{clean_ctes()},
 as_of AS (SELECT MAX({period}) AS y FROM clean),
 rv AS (
@@ -146,7 +148,7 @@ tots AS (
   FROM united WHERE qty0 > 0 AND qty1 > 0 GROUP BY {group}),
 staged AS (
   SELECT u.*, t.tot0, t.tot1, (u.qty0 > 0 AND u.qty1 > 0) AS cmp
-  FROM united u LEFT JOIN tots t USING ({group})),
+  FROM united u LEFT JOIN tots t ON {on}),
 rounded AS (
   SELECT *,
          CASE WHEN cmp THEN {_round_ratio('rev0', 'qty1', 'qty0')} END AS aop,

@@ -292,3 +292,26 @@ STATUS_SUMMARY_SQL = f"""WITH tagged AS ({REVENUE_STATUS_SQL})
 SELECT year, metric, custprod_status_annual, COUNT(*) AS rows,
        CAST(SUM(value) AS DECIMAL(38,2)) AS value
 FROM tagged GROUP BY year, metric, custprod_status_annual"""
+
+# The restatement check: the tagged table of the early lines against that of
+# all lines, full outer joined on the key, keeping keys that differ.
+_EARLY_LEDGER = ("(SELECT * FROM ledger "
+                 "WHERE loaded_at < TIMESTAMP '2024-01-01 00:00:00')")
+LATE_DATA_RESTATEMENTS_SQL = f"""
+WITH before_t AS ({REVENUE_STATUS_SQL.replace("FROM ledger", "FROM " + _EARLY_LEDGER, 1)}),
+     after_t AS ({REVENUE_STATUS_SQL})
+SELECT COALESCE(b.metric, a.metric) AS metric,
+       COALESCE(b.customer, a.customer) AS customer,
+       COALESCE(b.product, a.product) AS product,
+       COALESCE(b.year, a.year) AS year,
+       b.value AS value_before, a.value AS value_after,
+       b.cust_status_annual AS cust_status_before,
+       a.cust_status_annual AS cust_status_after,
+       b.custprod_status_annual AS custprod_status_before,
+       a.custprod_status_annual AS custprod_status_after
+FROM before_t b FULL OUTER JOIN after_t a
+  ON b.metric = a.metric AND b.customer = a.customer
+ AND b.product = a.product AND b.year = a.year
+WHERE b.value IS DISTINCT FROM a.value
+   OR b.cust_status_annual IS DISTINCT FROM a.cust_status_annual
+   OR b.custprod_status_annual IS DISTINCT FROM a.custprod_status_annual"""

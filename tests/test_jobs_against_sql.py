@@ -42,6 +42,7 @@ JOBS = [
     (status_jobs.monthly_revenue_status, status_jobs.MONTHLY_REVENUE_STATUS_SQL),
     (status_jobs.status_summary, status_jobs.STATUS_SUMMARY_SQL),
     (status_jobs.tagged_roundtrip, status_jobs.REVENUE_STATUS_SQL),
+    (status_jobs.late_data_restatements, status_jobs.LATE_DATA_RESTATEMENTS_SQL),
     (calendar_jobs.period_alignment, calendar_jobs.PERIOD_ALIGNMENT_SQL),
     (calendar_jobs.customer_lifecycle, calendar_jobs.CUSTOMER_LIFECYCLE_SQL),
     (calendar_jobs.product_lifecycle, calendar_jobs.PRODUCT_LIFECYCLE_SQL),

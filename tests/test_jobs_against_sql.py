@@ -66,16 +66,36 @@ JOBS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_dir):
-    path = os.path.join(data_dir, request.param)
+# The copy with nulls and repeats is about ten times larger; it is checked
+# on the jobs where odd rows change the answer: cleaning, totals, labels in
+# both modes, the bridge and the effects.
+ODD_JOBS = {"clean_ledger", "ledger_quarantine", "duplicate_ledger_lines",
+            "calendar_scan", "ledger_with_arr", "annual_totals", "closing_arr",
+            "unit_price", "final_status_rules", "revenue_status",
+            "revenue_status_calendar", "label_mode_differences", "arr_bridge",
+            "arr_bridge_by_family", "waterfall_steps", "price_volume_mix",
+            "price_volume_mix_by_unit", "late_data_restatements"}
+
+
+def _folder(data_dir: str, name: str) -> str:
+    path = os.path.join(data_dir, name)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), name)
     if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} tables")
+        pytest.skip(f"no {name} tables")
     return path
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_sql(spark, folder, job, sql):
+def test_job_matches_sql(spark, data_dir, job, sql):
+    folder = _folder(data_dir, "sf0.001")
+    assert_same_rows(job(spark, folder), connect(folder), sql)
+
+
+ODD = [(j, s) for j, s in JOBS if j.__name__ in ODD_JOBS]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[j.__name__ for j, _ in ODD])
+def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
+    folder = _folder(data_dir, "odd")
     assert_same_rows(job(spark, folder), connect(folder), sql)

@@ -39,8 +39,8 @@ class CalendarBasis:
         self.grain = grain
         self.period = period_column(grain)
         totals = totals_of(spark, tables_dir, grain, arr_basis, ledger=ledger)
-        self.totals = by_customer_checkpoint(spark, totals)
-        self.as_of = latest_period(self.totals, self.period)
+        saved, self.totals = by_customer_checkpoint(spark, totals)
+        self.as_of = latest_period(saved, self.period)
 
     def arr_series(self, keys: list[str]) -> DataFrame:
         return tot.arr_series(self.totals, keys, [self.period])

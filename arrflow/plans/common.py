@@ -57,12 +57,16 @@ def period_column(grain: Grain) -> str:
     return "year" if grain is Grain.YEAR else "period_index"
 
 
-def by_customer_checkpoint(spark: SparkSession, totals: DataFrame) -> DataFrame:
-    """Hash-partition totals by customer and checkpoint them to the shared
-    work folder: later windows all include the customer, the lineage back
-    to the ledger is cut, and the latest period can be read off cheaply."""
+def by_customer_checkpoint(spark: SparkSession, totals: DataFrame
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Checkpoint totals to the shared work folder, cutting the lineage back
+    to the ledger, and return them twice: as saved (to read the latest
+    period off cheaply) and hash-partitioned by customer. Every later window
+    and aggregation keys on a superset of the customer, so that one
+    exchange of the (aggregated) totals serves them all."""
     work_root(spark)
-    return totals.repartition("customer").checkpoint(eager=True)
+    saved = totals.checkpoint(eager=True)
+    return saved, saved.repartition("customer")
 
 
 def latest_period(totals: DataFrame, period_col: str) -> int | None:

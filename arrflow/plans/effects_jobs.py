@@ -34,9 +34,9 @@ def effect_rows(spark: SparkSession, tables_dir: str,
     volume unit instead of the customer and period.
     """
     period = period_column(grain)
-    totals = by_customer_checkpoint(
+    saved, totals = by_customer_checkpoint(
         spark, totals_of(spark, tables_dir, grain, ledger=ledger))
-    as_of = latest_period(totals, period)
+    as_of = latest_period(saved, period)
     series = effects.revenue_volume_series(totals, period)
     mix_keys = ["customer", period]
     if by_unit:

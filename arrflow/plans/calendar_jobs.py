@@ -193,7 +193,7 @@ def label_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: alignment as a union of each row and its shifted copy,
+# The same results as DuckDB SQL: alignment as a union of each row and its shifted copy,
 # grouped; customer labels from a separately aligned customer series.
 
 _PERIOD = {Grain.YEAR: "year", Grain.QUARTER: "year * 4 + quarter - 1",

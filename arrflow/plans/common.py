@@ -75,7 +75,7 @@ def latest_period(totals: DataFrame, period_col: str) -> int | None:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL fragments (DuckDB). ``{start}``/``{end}`` are review years.
+# DuckDB SQL fragments the job statements are built from. ``{start}``/``{end}`` are review years.
 
 CLEAN_CTES = """
 parsed AS (

@@ -97,7 +97,7 @@ def customer_revenue_effects(spark: SparkSession, tables_dir: str
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: alignment by union and group; mix totals by join; rounding
+# The same results as DuckDB SQL: alignment by union and group; mix totals by join; rounding
 # half away from zero on exact decimals.
 
 _PERIOD = {Grain.YEAR: "year", Grain.QUARTER: "year * 4 + quarter - 1",

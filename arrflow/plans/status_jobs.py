@@ -172,7 +172,7 @@ def late_data_restatements(spark: SparkSession, tables_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: the direct form with LAG and left joins.
+# The same results as DuckDB SQL: the direct form with LAG and left joins.
 
 def _observed_sql(totals_cte: str, keys: str, period: str,
                   period_key_cols: str, select_cols: str) -> str:

@@ -108,3 +108,34 @@ def tag_calendar(product_aligned: DataFrame, period_col: str = "year"
         "customer_status",
         final_label(F.col("customer_status"), F.col("status"),
                     credit_note_customers=True).alias("status"))
+
+
+def arr_retention(customer_rows: DataFrame, period_col: str = "year"
+                  ) -> DataFrame:
+    """Net and gross ARR retention per period from aligned customer ARR.
+
+    The cohort of a period is every customer with positive ARR in the
+    period before (``prior_value > 0``). Opening ARR is the cohort's prior
+    ARR; retained ARR is its ARR now (churned customers count 0, expansion
+    counts); kept ARR caps each customer at its prior ARR and floors it at
+    0, so it counts only churn and contraction. Net retention is retained
+    over opening, gross retention kept over opening. One aggregation over
+    rows that are already one per customer and period.
+    """
+    prior, value = F.col("prior_value"), F.col("value")
+    cohort = customer_rows.filter(prior > 0)
+    kept = F.least(F.greatest(value, _zero()), prior)
+    sums = cohort.groupBy(period_col).agg(
+        F.count(F.lit(1)).alias("customers_opening"),
+        F.count(F.when(value > 0, True)).alias("customers_kept"),
+        F.sum(prior).cast(TOTAL).alias("opening_arr"),
+        F.sum(value).cast(TOTAL).alias("retained_arr"),
+        F.sum(kept).cast(TOTAL).alias("kept_arr"))
+    def ratio(c: str) -> Column:
+        return F.round(F.col(c).cast("double")
+                       / F.col("opening_arr").cast("double"), 6)
+
+    return sums.select(period_col, "customers_opening", "customers_kept",
+                       "opening_arr", "retained_arr", "kept_arr",
+                       ratio("retained_arr").alias("net_retention"),
+                       ratio("kept_arr").alias("gross_retention"))

@@ -82,6 +82,13 @@ def customer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_active", "customer_status")
 
 
+def arr_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net and gross ARR retention per year of the customers billing in the
+    year before, from calendar-mode customer ARR."""
+    basis = CalendarBasis(spark, tables_dir)
+    return lifecycle.arr_retention(basis.aligned(["customer"]))
+
+
 def product_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-mode customer-product labels."""
     basis = CalendarBasis(spark, tables_dir)
@@ -395,3 +402,15 @@ cal AS (
 SELECT customer, product, year, observed_status, calendar_status
 FROM obs FULL OUTER JOIN cal USING (customer, product, year)
 WHERE observed_status IS DISTINCT FROM calendar_status"""
+
+ARR_RETENTION_SQL = f"""WITH {calendar_ctes()}
+SELECT period AS year, COUNT(*) AS customers_opening,
+       COUNT(*) FILTER (WHERE value > 0) AS customers_kept,
+       CAST(SUM(prior_value) AS DECIMAL(38,2)) AS opening_arr,
+       CAST(SUM(value) AS DECIMAL(38,2)) AS retained_arr,
+       CAST(SUM(LEAST(GREATEST(value, 0), prior_value)) AS DECIMAL(38,2)) AS kept_arr,
+       ROUND(CAST(SUM(value) AS DOUBLE) / CAST(SUM(prior_value) AS DOUBLE), 6)
+         AS net_retention,
+       ROUND(CAST(SUM(LEAST(GREATEST(value, 0), prior_value)) AS DOUBLE)
+             / CAST(SUM(prior_value) AS DOUBLE), 6) AS gross_retention
+FROM clife WHERE prior_value > 0 GROUP BY period"""

@@ -49,6 +49,7 @@ JOBS = [
     (calendar_jobs.revenue_status_calendar, calendar_jobs.REVENUE_STATUS_CALENDAR_SQL),
     (calendar_jobs.quarterly_lifecycle, calendar_jobs.QUARTERLY_LIFECYCLE_SQL),
     (calendar_jobs.label_mode_differences, calendar_jobs.LABEL_MODE_DIFFERENCES_SQL),
+    (calendar_jobs.arr_retention, calendar_jobs.ARR_RETENTION_SQL),
     (calendar_jobs.arr_bridge, calendar_jobs.ARR_BRIDGE_SQL),
     (calendar_jobs.monthly_arr_bridge, calendar_jobs.MONTHLY_ARR_BRIDGE_SQL),
     (calendar_jobs.closing_arr_bridge, calendar_jobs.CLOSING_ARR_BRIDGE_SQL),
@@ -72,7 +73,7 @@ JOBS = [
 ODD_JOBS = {"clean_ledger", "ledger_quarantine", "duplicate_ledger_lines",
             "calendar_scan", "ledger_with_arr", "annual_totals", "closing_arr",
             "unit_price", "final_status_rules", "revenue_status",
-            "revenue_status_calendar", "label_mode_differences", "arr_bridge",
+            "revenue_status_calendar", "label_mode_differences", "arr_retention", "arr_bridge",
             "arr_bridge_by_family", "waterfall_steps", "price_volume_mix",
             "price_volume_mix_by_unit", "late_data_restatements"}
 

@@ -94,3 +94,15 @@ def test_price_volume_mix(spark, tables):
     for r in got.values():
         six = r["price"] + r["volume"] + r["mix"] + r["new"] + r["lost"] + r["other"]
         assert six == r["rev1"] - r["rev0"]
+
+
+def test_arr_retention(spark, tables):
+    got = {r["year"]: r for r in calendar_jobs.arr_retention(spark, tables).collect()}
+    assert sorted(got) == [2021, 2022]
+    y = got[2021]
+    assert (y["customers_opening"], y["customers_kept"]) == (2, 1)
+    assert (y["opening_arr"], y["retained_arr"], y["kept_arr"]) == (
+        Decimal("44400.00"), Decimal("27360.00"), Decimal("15600.00"))
+    assert y["net_retention"] == round(27360 / 44400, 6)
+    assert got[2022]["retained_arr"] == Decimal("0.00")
+    assert got[2022]["gross_retention"] == 0.0

@@ -136,6 +136,13 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with all their columns. Rows that
+    share an id go together; rows without an id stay."""
+    found = find_contamination(docs, benchmark).where(contaminated()).select("doc_id")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far test items occur in each document, and whether it is contaminated."""
     docs, benchmark = (spark.read.parquet(table_path(tables_dir, t)) for t in ("documents", "benchmark"))

@@ -176,6 +176,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents without those that have a near-duplicate with a smaller id;
+    all columns stay. Of rows with equal id and text one stays. Rows without an
+    id stay too."""
+    groups = near_duplicates(docs, percent)
+    others = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, at a similarity of 0.85,
     and whether it is the one that stays."""

@@ -275,6 +275,21 @@ def fit(toxic: np.ndarray, found: list[list[int]], n: int, steps: int = 600) ->
     return weights[:n], float(weights[n])
 
 
+def _judge(column: pa.Array, model: Model) -> tuple[np.ndarray, list[list[str]]]:
+    """Score of each text, and the readings of words that may be disguised."""
+    reader, weights, wanted = Reader(model.cost), np.zeros(BUCKETS), np.zeros(BUCKETS, bool)
+    weights[model.features], wanted[model.features] = model.weights, True
+    scores, restored = [np.empty(0)], []
+    for n, row, feature, read in reader.features(column, wanted):
+        total = model.bias + np.bincount(row, weights[feature], n)
+        scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        words = [[] for _ in range(n)]
+        for text, word in read:
+            words[text].append(word)
+        restored += words
+    return np.concatenate(scores), restored
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Score every whole text.
 
@@ -286,25 +301,26 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        reader, weights, wanted = Reader(own.cost), np.zeros(BUCKETS), np.zeros(BUCKETS, bool)
-        weights[own.features], wanted[own.features] = own.weights, True
         for batch in batches:
-            scores, restored = [], []
-            for n, row, feature, read in reader.features(batch["text"], wanted):
-                total = own.bias + np.bincount(row, weights[feature], n)
-                scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-                words = [[] for _ in range(n)]
-                for text, word in read:
-                    words[text].append(word)
-                restored += words
+            scores, restored = _judge(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.concatenate([*scores, []])), pa.array(restored, pa.list_(pa.string()))],
+                [batch["doc_id"], pa.array(scores), pa.array(restored, pa.list_(pa.string()))],
                 ["doc_id", "score", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, score double, restored array<string>")
 
 
+def drop_toxic(docs: DataFrame, model: Model, least_score: float = 0.5) -> DataFrame:
+    """The rows whose text scores below ``least_score``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(batch["text"], shared.value)[0] < least_score))
+
+    return docs.mapInArrow(each, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document. One labelled document in five, by the checksum of
     its id, is held out of training, so that its score measures the model."""

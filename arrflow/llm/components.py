@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from arrflow.session import fresh_dir
 
 
+#: Has Spark remove the shuffle files of a query as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared work folder and read from there: a lost
-    executor takes nothing with it, and later jobs don't compute them anew."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    executor takes nothing with it, and later jobs don't compute them anew. What
+    was shuffled to make them is no longer needed and makes room."""
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _smallest(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lines that repeat an earlier line, letter for letter or with a few edits.
+"""Lines that repeat another line, letter for letter or with a few edits.
 
 Near-equal lines are found by a segment-partition join: if two lines differ by
 ``edits`` changes and one is cut into ``edits + 1`` segments, at least one segment
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrflow.llm.components import saved
 from arrflow.session import table_path
 
 #: Changed, added or missing characters between near-equal lines, at most.
@@ -24,12 +25,12 @@ EDITS = 2
 LEAST_LENGTH = 20
 
 #: Letters whose counts rule out most candidates before they leave the join.
-COUNTED = "etanirsd"
+COUNTED = "etan"
 
 
-def plain(line: str) -> Column:
-    """A line in lower case with single spaces, as lines are compared."""
-    return F.trim(F.lower(F.regexp_replace(line, r"\s+", " ")))
+def plain_lines(text: str) -> Column:
+    """The lines of a text in lower case with single spaces, as they are compared."""
+    return F.split(F.lower(F.regexp_replace(text, r"[^\S\n]+", " ")), "\n")
 
 
 def _segment(length: Column, k: int, segments: int) -> tuple[Column, Column]:
@@ -67,8 +68,8 @@ def substring_keys(edits: int) -> Column:
 
 def _letters() -> Column:
     """Counts of some letters, 8 bits each."""
-    counts = [F.least(F.lit(127), F.length("line") - F.length(F.replace("line", F.lit(c)))) for c in COUNTED]
-    return reduce(lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(n.cast("long")), counts, F.lit(0).cast("long"))
+    counts = [F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))) for c in COUNTED]
+    return reduce(lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(n), counts, F.lit(0))
 
 
 def _apart(a: str, b: str) -> Column:
@@ -78,45 +79,65 @@ def _apart(a: str, b: str) -> Column:
     return reduce(Column.__add__, (F.abs(count(a, k) - count(b, k)) for k in range(len(COUNTED))))
 
 
+def _confirmed(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """The larger ids of the pairs ``a``, ``b`` whose lines are near-equal."""
+    texts = [lines.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab"]
+    near = F.levenshtein("line_a", "line_b", edits) >= 0
+    return (pairs.distinct().join(texts[0], "a").join(texts[1], "b").where(near)
+            .select(F.greatest("a", "b").alias("id")).distinct())
+
+
 def near_equal_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """The ids of lines that have a near-equal line before them.
+    """The ids of lines that have a near-equal line with a smaller id.
 
-    ``lines`` has distinct ``line`` texts with ``id`` and ``place``, which
-    orders them.
+    ``lines`` has distinct ``line`` texts with ``id``. Thousands of variants of a
+    line would form millions of pairs, though one suffices for each. So lines
+    first meet only the smallest id under each of their keys; those that this
+    leaves without a match then meet all others.
     """
     long = (lines.withColumn("length", F.length("line")).where(F.col("length") >= least_length)
             .withColumn("letters", _letters()))
-    indexed = long.select(F.col("id").alias("a"), F.col("letters").alias("la"), F.explode(segment_keys(edits)).alias("key"))
-    probes = long.select(F.col("id").alias("b"), F.col("letters").alias("lb"), F.explode(substring_keys(edits)).alias("key"))
-    pairs = (indexed.join(probes, (indexed.key == probes.key) & (F.col("a") != F.col("b"))
-                          & (_apart("la", "lb") <= 2 * edits))
-             .select("a", "b").distinct())
-    first = lines.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("place").alias("place_a"))
-    second = lines.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
-    near = F.levenshtein("line_a", "line_b", edits) >= 0
-    return (pairs.join(first, "a").join(second, "b").where(near)
-            .select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("id"))
-            .distinct())
+    keys = long.select("id", "letters", F.explode(segment_keys(edits)).alias("key"), F.lit(True).alias("indexed")).union(
+        long.select("id", "letters", F.explode(substring_keys(edits)), F.lit(False)))
+    close = lambda a, b: _apart(a, b) <= 2 * edits
+
+    under = Window.partitionBy("key")
+    other = F.min(F.when(F.col("indexed"), F.struct("id", "letters"))).over(under).alias("first")
+    looking = F.min(F.when(~F.col("indexed"), F.struct("id", "letters"))).over(under).alias("last")
+    met = (keys.select("id", "letters", "indexed", other, looking)
+           .withColumn("head", F.when(F.col("indexed"), F.col("last")).otherwise(F.col("first")))
+           .select("id", "letters", F.col("head.id").alias("head"), F.col("head.letters").alias("head_letters"))
+           .where((F.col("head") < F.col("id")) & close("letters", "head_letters")))
+    done = saved(_confirmed(met.select(F.col("head").alias("a"), F.col("id").alias("b")), lines, edits), "lines")
+
+    # A pair has one line that is indexed and one that looks it up; either may
+    # have the larger id.
+    indexed = keys.where("indexed").select(F.col("id").alias("a"), F.col("letters").alias("la"), "key")
+    looking = keys.where("not indexed").select(F.col("id").alias("b"), F.col("letters").alias("lb"), "key")
+    matched = [done.select(F.col("id").alias(c), F.lit(True).alias(f"done_{c}")) for c in "ab"]
+    indexed, looking = indexed.join(matched[0], "a", "left"), looking.join(matched[1], "b", "left")
+    larger_done = F.when(F.col("a") > F.col("b"), F.col("done_a")).otherwise(F.col("done_b"))
+    rest = (indexed.join(looking, (indexed.key == looking.key) & (F.col("a") != F.col("b"))
+                         & larger_done.isNull() & close("la", "lb")).select("a", "b"))
+    return done.union(_confirmed(rest, lines, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """Which lines of each document repeat a line before them.
+    """Which lines of each document repeat another.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Lines are
     compared in lower case with single spaces; blank ones repeat nothing. A line
     repeats another if they are equal, or if both have ``least_length``
-    characters and at most ``edits`` edits lie between them. Documents come in
-    the order of their ids. Returns a row for each distinct pair of id and text
+    characters and at most ``edits`` edits lie between them. Of equal lines the
+    first stays, in the order of ``doc_id``; of near-equal ones the one with the
+    smallest hash, wherever it stands. Returns a row for each distinct pair of id and text
     with a line that is not blank: ``doc_id``, ``text_hash`` (``xxhash64`` of the
     text), ``n_lines``, ``repeated`` (numbers of the lines, from 0) and
     ``repeated_share`` (of the characters in lines that are not blank).
     """
-    split = F.posexplode(F.split("text", "\n")).alias("number", "raw")
-    every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), split)
-             .select("doc_id", "text_hash", "number", plain("raw").alias("line")).where("line <> ''"))
-    distinct = (every.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min("number").alias("number"))
-                .select("line", F.xxhash64("line").alias("id"),
-                        F.struct("doc_id", "number", F.xxhash64("line")).alias("place")))
+    every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(plain_lines("text")).alias("number", "line"))
+             .withColumn("line", F.trim("line")).where("line <> ''"))
+    distinct = saved(every.select("line").distinct().withColumn("id", F.xxhash64("line")), "lines")
     near = near_equal_lines(distinct, edits, least_length).withColumn("near", F.lit(True))
     places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
     place = F.struct("doc_id", "text_hash", "number")

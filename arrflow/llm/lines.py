@@ -25,7 +25,7 @@ EDITS = 2
 LEAST_LENGTH = 20
 
 #: Letters whose counts rule out most candidates before they leave the join.
-COUNTED = "etan"
+COUNTED = "etanirsd"
 
 
 def plain_lines(text: str) -> Column:
@@ -90,13 +90,13 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 def near_equal_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """The ids of lines that have a near-equal line with a smaller id.
 
-    ``lines`` has distinct ``line`` texts with ``id``. Thousands of variants of a
+    ``lines`` has distinct ``line`` texts with ``id``, ``length`` and the packed
+    counts of some ``letters``. Thousands of variants of a
     line would form millions of pairs, though one suffices for each. So lines
     first meet only the smallest id under each of their keys; those that this
     leaves without a match then meet all others.
     """
-    long = (lines.withColumn("length", F.length("line")).where(F.col("length") >= least_length)
-            .withColumn("letters", _letters()))
+    long = lines.where(F.col("length") >= least_length)
     keys = long.select("id", "letters", F.explode(segment_keys(edits)).alias("key"), F.lit(True).alias("indexed")).union(
         long.select("id", "letters", F.explode(substring_keys(edits)), F.lit(False)))
     close = lambda a, b: _apart(a, b) <= 2 * edits
@@ -137,7 +137,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     """
     every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(plain_lines("text")).alias("number", "line"))
              .withColumn("line", F.trim("line")).where("line <> ''"))
-    distinct = saved(every.select("line").distinct().withColumn("id", F.xxhash64("line")), "lines")
+    distinct = saved(every.select("line").distinct()
+                     .select("line", F.xxhash64("line").alias("id"), F.length("line").alias("length"), _letters().alias("letters")), "lines")
     near = near_equal_lines(distinct, edits, least_length).withColumn("near", F.lit(True))
     places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
     place = F.struct("doc_id", "text_hash", "number")

@@ -10,6 +10,25 @@ MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 
+#: The least size of a value that does not fit the 18 digits of clean money.
+TOO_LARGE = 1e16
+
+
+def out_of_range(value: Column | str) -> Column:
+    """Whether a double is infinite or too large for clean money; never NULL."""
+    col = F.col(value) if isinstance(value, str) else value
+    size = F.abs(col.cast("double"))
+    return F.coalesce(~F.isnan(size) & (size >= TOO_LARGE), F.lit(False))
+
+
+def value_problem(value: Column | str) -> Column:
+    """``missing_value``, ``not_a_number``, ``out_of_range`` or NULL."""
+    col = F.col(value) if isinstance(value, str) else value
+    return (F.when(col.isNull(), F.lit("missing_value"))
+            .when(F.isnan(col.cast("double")), F.lit("not_a_number"))
+            .when(out_of_range(col), F.lit("out_of_range")))
+
+
 def exact_money(value: Column | str, decimal_type: str = MONEY) -> Column:
     """Round a double half away from zero to cents, from its shortest text.
 

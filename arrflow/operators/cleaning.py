@@ -9,20 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from arrflow.functions.dates import DAY_FIRST, date_problem, parse_day_first
-from arrflow.functions.money import MONEY, exact_money
+from arrflow.functions.money import MONEY, exact_money, out_of_range, value_problem
 
 KEY_COLUMNS = ["customer", "product", "metric"]
 
 
+def _is_date(ledger: DataFrame, column: str) -> bool:
+    return isinstance(ledger.schema[column].dataType, DateType)
+
+
 def parse_dates(ledger: DataFrame, columns: list[str] | tuple[str, ...] = ("date",),
                 fmt: str = DAY_FIRST) -> DataFrame:
     """Replace each listed text column by its parsed date (NULL if invalid).
-    An empty list leaves the ledger as it is."""
-    if not columns:
+    A column of real dates stays as it is, and so does the ledger without any
+    listed column."""
+    texts = [c for c in columns if not _is_date(ledger, c)]
+    if not texts:
         return ledger
-    return ledger.withColumns({c: parse_day_first(c, fmt) for c in columns})
+    return ledger.withColumns({c: parse_day_first(c, fmt) for c in texts})
 
 
 def add_calendar_parts(ledger: DataFrame, date_col: str = "date") -> DataFrame:
@@ -52,28 +59,37 @@ def clean_rows(ledger: DataFrame, start_year: int = 2018, end_year: int = 2023,
                fmt: str = DAY_FIRST) -> DataFrame:
     """The clean ledger: parsed dates and calendar parts, review years only,
     rows with a NULL customer, product or metric dropped, and ``value`` made
-    exact (NaN to NULL, then half-away-from-zero cents).
+    exact (NaN to NULL, then half-away-from-zero cents). Lines whose value is too
+    large for exact totals are left out; :func:`unusable_values` lists them.
 
     Keys are kept exactly as spelled; repeated rows are kept.
     """
     rows = add_calendar_parts(parse_dates(ledger, ("date",), fmt))
     rows = filter_year_range(rows, start_year, end_year)
-    rows = rows.dropna(subset=KEY_COLUMNS)
+    rows = rows.dropna(subset=KEY_COLUMNS).filter(~out_of_range("value"))
     return rows.withColumn("value", exact_money("value", MONEY))
 
 
 def quarantine(ledger: DataFrame, fmt: str = DAY_FIRST) -> DataFrame:
     """Ledger rows that can never reach a result, with the first reason:
     ``missing_date``, ``bad_date`` or ``missing_key``. Columns are unchanged
-    (date stays text). Out-of-range years, NULL values and odd spellings are
+    (date is not parsed). Out-of-range years, NULL values and odd spellings are
     not rejected."""
     missing_key = F.col("customer").isNull() | F.col("product").isNull() \
         | F.col("metric").isNull()
-    reason = F.coalesce(date_problem("date", fmt),
+    bad_date = (F.when(F.col("date").isNull(), F.lit("missing_date"))
+                if _is_date(ledger, "date") else date_problem("date", fmt))
+    reason = F.coalesce(bad_date,
                         F.when(missing_key, F.lit("missing_key")))
     return ledger.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def unusable_values(ledger: DataFrame) -> DataFrame:
+    """Ledger rows whose value counts as nothing or is too large for exact
+    totals, unchanged, with the ``reason``."""
+    return ledger.withColumn("reason", value_problem("value")).filter(F.col("reason").isNotNull())
+
+
 def drop_zero_values(clean: DataFrame, drop_zero: bool = True) -> DataFrame:
     """Remove clean rows whose (already rounded) value is exactly zero.
     NULL values are kept; ``drop_zero=False`` keeps every row."""

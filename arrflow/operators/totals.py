@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrflow.functions.money import TOTAL
@@ -95,3 +95,23 @@ def unit_price(totals: DataFrame, period_cols: list[str] | None = None) -> DataF
                          F.col("volume").cast("double"))
     return out.withColumn(
         "unit_price", F.when(F.col("volume") != 0, price).cast("double"))
+
+
+def concentration(customer_totals: DataFrame) -> DataFrame:
+    """Each customer's rank and share of a year's ARR, and the share of all
+    customers that are as large or larger. Values of 0 or less do not count.
+
+    Equal values are summed first, so the running sum over a year's values reads
+    one row for each distinct value, not one for each customer.
+    """
+    rows = customer_totals.filter(F.col("value") > 0)
+    values = rows.groupBy("year", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("amount"))
+    year = Window.partitionBy("year")
+    larger = year.orderBy(F.desc("value"))
+    total = F.sum("amount").over(year).cast("double")
+    ranked = values.select(
+        "year", "value", (F.sum("n").over(larger) - F.col("n") + 1).alias("customer_rank"),
+        (F.col("value").cast("double") / total).alias("share"),
+        (F.sum("amount").over(larger).cast("double") / total).alias("cumulative_share"))
+    return rows.join(ranked, ["year", "value"]).select(
+        "year", "customer", "value", "customer_rank", "share", "cumulative_share")

@@ -99,7 +99,8 @@ clean AS (
               AS DECIMAL(18,2)) AS value,
          source_file, loaded_at, year, quarter, month
   FROM in_range
-  WHERE customer IS NOT NULL AND product IS NOT NULL AND metric IS NOT NULL),
+  WHERE customer IS NOT NULL AND product IS NOT NULL AND metric IS NOT NULL
+    AND COALESCE(isnan(value) OR abs(value) < 1e16, TRUE)),
 recurring AS (
   SELECT * FROM clean
   WHERE metric = 'Revenue' AND lower(revenue_type) = 'recurring'),

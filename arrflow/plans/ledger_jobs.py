@@ -52,6 +52,16 @@ def ledger_quarantine(spark: SparkSession, tables_dir: str,
     return spark.read.schema(rejected.schema).parquet(out)
 
 
+def unusable_ledger_values(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the lines whose value counts as nothing or is too large for exact
+    totals, with the reason, and return them."""
+    out = out_dir or fresh_dir(spark, "unusable_values")
+    unusable = cleaning.unusable_values(read_ledger_table(spark, tables_dir))
+    unusable.write.mode("overwrite").parquet(out)
+    return spark.read.schema(unusable.schema).parquet(out)
+
+
 def clean_ledger(spark: SparkSession, tables_dir: str,
                  start_year: int = START_YEAR, end_year: int = END_YEAR,
                  out_dir: str | None = None) -> DataFrame:
@@ -144,6 +154,14 @@ WITH tagged AS (
   FROM ledger)
 SELECT * FROM tagged WHERE reason IS NOT NULL"""
 
+UNUSABLE_LEDGER_VALUES_SQL = """
+WITH tagged AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'missing_value'
+                 WHEN isnan(value) THEN 'not_a_number'
+                 WHEN isinf(value) OR abs(value) >= 1e16 THEN 'out_of_range' END AS reason
+  FROM ledger)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
 DUPLICATE_LEDGER_LINES_SQL = """
 SELECT customer, revenue_type, product, date, metric, value, source_file,
        loaded_at, COUNT(*) AS copies

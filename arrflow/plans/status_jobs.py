@@ -100,11 +100,17 @@ def revenue_status(spark: SparkSession, tables_dir: str,
                    out_dir: str | None = None) -> DataFrame:
     """The flagship job: write the quarantine table and the tagged annual
     totals (partitioned by year) and return the tagged table read back."""
-    out = out_dir or fresh_dir(spark, "revenue_status")
-    ledger = read_ledger_table(spark, tables_dir)
+    return tag_ledger(spark, read_ledger_table(spark, tables_dir),
+                      out_dir or fresh_dir(spark, "revenue_status"), start_year, end_year)
+
+
+def tag_ledger(spark: SparkSession, ledger: DataFrame, out: str,
+               start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
+    """Write the quarantine table and the tagged annual totals of any ledger,
+    from Parquet or CSV uploads, under ``out``; return the tagged table."""
     cleaning.quarantine(ledger).write.mode("overwrite").parquet(
         f"{out}/quarantine")
-    tagged = tagged_rows(spark, tables_dir, ledger, start_year, end_year)
+    tagged = tagged_rows(spark, "", ledger, start_year, end_year)
     write_partitioned(tagged, f"{out}/tagged", "year")
     return read_partitioned(spark, f"{out}/tagged", like=tagged)
 

@@ -35,6 +35,11 @@ def customer_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tot.customer_arr(annual_totals(spark, tables_dir))
 
 
+def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each year's ARR depends on its largest customers."""
+    return tot.concentration(customer_arr(spark, tables_dir))
+
+
 def product_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ARR per customer, product and year."""
     return tot.product_arr(annual_totals(spark, tables_dir))
@@ -72,6 +77,18 @@ CUSTOMER_ARR_SQL = f"""WITH {_CLEAN}
 SELECT customer, year, CAST(SUM(value) AS DECIMAL(38,2)) AS value
 FROM annual WHERE lower(metric) = 'arr' GROUP BY customer, year"""
 
+CUSTOMER_CONCENTRATION_SQL = f"""WITH {_CLEAN},
+arr AS (
+  SELECT customer, year, CAST(SUM(value) AS DECIMAL(38,2)) AS value
+  FROM annual WHERE lower(metric) = 'arr' GROUP BY customer, year
+  HAVING SUM(value) > 0)
+SELECT year, customer, value,
+       rank() OVER (PARTITION BY year ORDER BY value DESC) AS customer_rank,
+       CAST(value AS DOUBLE) / CAST(SUM(value) OVER (PARTITION BY year) AS DOUBLE) AS share,
+       CAST(SUM(value) OVER (PARTITION BY year ORDER BY value DESC) AS DOUBLE)
+         / CAST(SUM(value) OVER (PARTITION BY year) AS DOUBLE) AS cumulative_share
+FROM arr"""
+
 PRODUCT_ARR_SQL = f"""WITH {_CLEAN}
 SELECT customer, product, year, CAST(SUM(value) AS DECIMAL(38,2)) AS value
 FROM annual WHERE lower(metric) = 'arr' GROUP BY customer, product, year"""

@@ -10,18 +10,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Keeps the state of streams on disk, so that it may outgrow memory.
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "arrflow", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on.
 
-    On a cluster leave ``master`` unset and let ``spark-submit`` decide.
+    On a cluster leave ``master`` and ``shuffle_partitions`` unset and let the
+    cluster's settings decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,7 +33,10 @@ def build_session(app_name: str = "arrflow", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

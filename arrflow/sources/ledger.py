@@ -94,9 +94,11 @@ def read_ledger_csv(spark: SparkSession, path: str,
     unnamed empty trailing fields; quoted fields escape quotes by doubling.
     Every field is read as text, so ``NA`` stays text, and the six named
     columns are selected by name and typed. Empty text and NaN become NULL.
-    Set ``multi_line`` when quoted fields may hold line breaks.
+    Set ``multi_line`` when quoted fields may hold line breaks; they are kept as
+    they are, and the carriage return of a CRLF line end is taken off.
     """
-    raw = (spark.read
+    reader = spark.read.option("lineSep", "\n") if multi_line else spark.read
+    raw = (reader
            .option("header", True)
            .option("inferSchema", False)
            .option("quote", '"')
@@ -105,7 +107,10 @@ def read_ledger_csv(spark: SparkSession, path: str,
            .option("multiLine", multi_line)
            .csv(path))
     # A byte-order mark is not part of the first column's name.
-    raw = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
+    raw = raw.toDF(*[c.lstrip("\ufeff").rstrip("\r") for c in raw.columns])
+    if multi_line:
+        last = raw.columns[-1]
+        raw = raw.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), r"\r\z", ""))
     missing = [c for c in BUSINESS_COLUMNS if c not in raw.columns]
     if missing:
         raise LedgerSchemaError(f"CSV files lack columns: {missing}")

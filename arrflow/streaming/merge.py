@@ -121,10 +121,7 @@ def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
     if version is None:
         raise FileNotFoundError(f"no totals table under {table_dir}")
     applied = read_applied_files(spark, table_dir)
-    fresh = lines.join(F.broadcast(applied), "source_file", "left_anti") \
-        if _small_enough(applied) else lines.join(applied, "source_file",
-                                                   "left_anti")
-    fresh = fresh.persist()
+    fresh = lines.join(applied, "source_file", "left_anti").persist()
     try:
         new_files = fresh.select("source_file").distinct()
         if new_files.isEmpty():
@@ -137,11 +134,3 @@ def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
         fresh.unpersist()
     return version + 1
 
-
-# The applied-files list holds one short row per uploaded file; it is
-# broadcast while it stays under this many rows and joined by shuffle beyond.
-BROADCAST_FILES_LIMIT = 1_000_000
-
-
-def _small_enough(applied: DataFrame) -> bool:
-    return applied.limit(BROADCAST_FILES_LIMIT + 1).count() <= BROADCAST_FILES_LIMIT

@@ -17,6 +17,8 @@ JOBS = [
     (ledger_jobs.year_range_filter, ledger_jobs.YEAR_RANGE_FILTER_SQL),
     (ledger_jobs.clean_ledger, ledger_jobs.CLEAN_LEDGER_SQL),
     (ledger_jobs.ledger_quarantine, ledger_jobs.LEDGER_QUARANTINE_SQL),
+    (ledger_jobs.unusable_ledger_values, ledger_jobs.UNUSABLE_LEDGER_VALUES_SQL),
+    (totals_jobs.customer_concentration, totals_jobs.CUSTOMER_CONCENTRATION_SQL),
     (ledger_jobs.duplicate_ledger_lines, ledger_jobs.DUPLICATE_LEDGER_LINES_SQL),
     (ledger_jobs.drop_zero_values, ledger_jobs.DROP_ZERO_VALUES_SQL),
     (ledger_jobs.calendar_scan, ledger_jobs.CALENDAR_SCAN_SQL),

@@ -163,12 +163,15 @@ def cut_lines(docs: DataFrame, most_share: float = 0.5) -> DataFrame:
     more stay whole: they are copies, to be judged as documents, not by line.
     ``n_chars``, if there is such a column, follows the new text.
     """
+    # Longer than any column of the documents, so that no name clashes.
+    own = "_" * (1 + max(map(len, docs.columns)))
+    doc, text, again = own + "doc", own + "text", own + "again"
     found = (repeated_lines(docs).where((F.size("repeated") > 0) & (F.col("repeated_share") < most_share))
-             .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "repeated"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
-    cut = (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-           .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept)))
+             .select(F.col("doc_id").alias(doc), F.col("text_hash").alias(text), F.col("repeated").alias(again)))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(again, i)), "\n")
+    cut = (docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text)), "left")
+           .withColumn("text", F.when(F.col(again).isNull(), F.col("text")).otherwise(kept)))
     if "n_chars" in docs.columns:
-        size = F.when(F.col("repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        size = F.when(F.col(again).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         cut = cut.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)

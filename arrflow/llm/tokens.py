@@ -3,8 +3,9 @@
 Natural text repeats its words, so each distinct word is encoded once for the
 whole corpus: groups of documents send their distinct words to shards, a shard
 encodes the words of all groups together, and the ids go back to the places
-where the words stood. Decoding joins each id with its piece of text; that
-table is the vocabulary, whose size does not depend on the corpus.
+where the words stood. Decoding joins each id with its piece of text, once for
+each distinct word of a group; that table is the vocabulary, whose size does not
+depend on the corpus.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pickle
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,18 +95,18 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     teams = Teams(docs.select("doc_id", "text"))
     shards = teams.shards
 
-    def distinct_words(texts: pa.ChunkedArray) -> dict[int, list[str]]:
-        """The distinct words of a team by shard, in order."""
-        split, words = _vocabulary(shared.value).words, set()
-        for text in texts:
-            words.update(split(text.as_py() or ""))
+    def split(texts: pa.ChunkedArray) -> tuple[list[list[str]], dict[int, list[str]]]:
+        """The words of each text, equal ones as one object, and the distinct
+        words of all by shard, in order."""
+        seen, cut = {}, _vocabulary(shared.value).words
+        words = [[seen.setdefault(w, w) for w in cut(text.as_py() or "")] for text in texts]
         parts = defaultdict(list)
-        for word in sorted(words):
+        for word in sorted(seen):
             parts[zlib.crc32(word.encode()) % shards].append(word)
-        return parts
+        return words, parts
 
     def questions(rows: pa.Table, _: Known) -> Iterator[tuple[int, bytes]]:
-        for shard, words in distinct_words(rows["text"]).items():
+        for shard, words in split(rows["text"])[1].items():
             yield shard, pickle.dumps(words)
 
     def reply(asked: list[bytes]) -> Iterator[bytes]:
@@ -119,18 +119,16 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             yield pickle.dumps((pack(sizes), pack(flat)))
 
     def result(rows: pa.Table, known: Known) -> pa.Table:
-        vocabulary, ids_of = _vocabulary(shared.value), {}
-        for shard, words in distinct_words(rows["text"]).items():
+        pieces, ids_of, piece_of = _vocabulary(shared.value).pieces, {}, {}
+        texts, parts = split(rows["text"])
+        for shard, words in parts.items():
             sizes, flat = (unpack(part, np.uint32) for part in pickle.loads(known[shard]))
-            ends = 4 * np.cumsum(sizes.astype(np.int64))
-            raw = flat.tobytes()
-            ids_of.update(zip(words, (raw[a:b] for a, b in pairwise([0, *ends.tolist()]))))
-        ids, decoded = [], []
-        for text in rows["text"]:
-            own = b"".join([ids_of[w] for w in vocabulary.words(text.as_py() or "")])
-            pieces = map(vocabulary.pieces.__getitem__, np.frombuffer(own, "<u4").tolist())
-            ids.append(own)
-            decoded.append(b"".join(pieces).decode(errors="replace"))
+            ends, raw = np.cumsum(sizes.astype(np.int64)).tolist(), flat.tobytes()
+            joined = [pieces[i] for i in flat.tolist()]
+            for word, a, b in zip(words, [0, *ends], ends):
+                ids_of[word], piece_of[word] = raw[4 * a:4 * b], b"".join(joined[a:b])
+        ids = [b"".join([ids_of[w] for w in words]) for words in texts]
+        decoded = [b"".join([piece_of[w] for w in words]).decode(errors="replace") for words in texts]
         return pa.table({"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.binary()),
                          "decoded": pa.array(decoded, pa.string())})
 

@@ -139,7 +139,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
              .withColumn("line", F.trim("line")).where("line <> ''"))
     distinct = saved(every.select("line").distinct()
                      .select("line", F.xxhash64("line").alias("id"), F.length("line").alias("length"), _letters().alias("letters")), "lines")
-    near = near_equal_lines(distinct, edits, least_length).withColumn("near", F.lit(True))
+    near = saved(near_equal_lines(distinct, edits, least_length), "lines").withColumn("near", F.lit(True))
     places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
     place = F.struct("doc_id", "text_hash", "number")
     firsts = places.groupBy("id").agg(F.min(place).alias("first")).join(near, "id", "left")

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
 #: Bytes of text in a team of documents, and in what a shard is asked.
-TEAM_BYTES = 16 << 20
+TEAM_BYTES = 8 << 20
 
 ASKED = "shard long, team long, keys binary"
 ANSWERS = "team long, shard long, keys binary"

@@ -17,6 +17,7 @@ import pickle
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +70,12 @@ class Vocabulary:
         return [word for part in self.cut.split(text)
                 for word in ([part] if part in self.marks else WORD.findall(part))]
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of each word. A task has one core, so it uses one thread."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(self.definition)
-        return [e.ids for e in encoder.encode_batch_fast(words, add_special_tokens=False)]
+        for some in batched(words, 10_000):
+            yield from (e.ids for e in encoder.encode_batch_fast(some, add_special_tokens=False))
 
 
 @functools.cache

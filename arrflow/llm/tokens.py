@@ -74,7 +74,7 @@ class Vocabulary:
         """The ids of each word. A task has one core, so it uses one thread."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Tokenizer.from_str(self.definition)
-        for some in batched(words, 10_000):
+        for some in batched(words, 50_000):
             yield from (e.ids for e in encoder.encode_batch_fast(some, add_special_tokens=False))
 
 
@@ -100,10 +100,10 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     shards = teams.shards
 
     def split(texts: pa.ChunkedArray) -> tuple[list[list[str]], dict[int, list[str]]]:
-        """The words of each text, equal ones as one object, and the distinct
-        words of all by shard, in order."""
-        seen, cut = {}, _vocabulary(shared.value).words
-        words = [[seen.setdefault(w, w) for w in cut(text.as_py() or "")] for text in texts]
+        """The words of each text, and the distinct words of all by shard, in order."""
+        cut = _vocabulary(shared.value).words
+        words = [cut(text.as_py() or "") for text in texts]
+        seen = set().union(*words)
         parts = defaultdict(list)
         for word in sorted(seen):
             parts[zlib.crc32(word.encode()) % shards].append(word)

@@ -69,7 +69,7 @@ def substring_keys(edits: int) -> Column:
 def _letters() -> Column:
     """Counts of some letters, 8 bits each."""
     counts = [F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))) for c in COUNTED]
-    return reduce(lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(n), counts, F.lit(0))
+    return reduce(lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(n), counts, F.lit(0).cast("long"))
 
 
 def _apart(a: str, b: str) -> Column:

@@ -119,6 +119,13 @@ def test_repeated_lines(spark):
     assert len(cut) == len(texts) and cut[24] is None and cut[26] == "ab\n"
 
 
+def test_near_equal_lines_with_other_letters(spark):
+    # Invented lines; two letters of one stand for others.
+    texts = ["he walked alone in his garden at noon", "he walked alone in had garden at noon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(len(r.repeated) for r in lines.repeated_lines(docs).collect()) == 1
+
+
 def test_tables_without_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

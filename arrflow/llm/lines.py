@@ -122,6 +122,23 @@ def near_equal_lines(lines: DataFrame, edits: int = EDITS, least_length: int = L
     return done.union(_confirmed(rest, lines, edits))
 
 
+def _place() -> Column:
+    return F.struct("doc_id", "text_hash", "number")
+
+
+def _placed(docs: DataFrame, edits: int, least_length: int) -> DataFrame:
+    """Every line that is not blank: where it stands, the first place of an equal
+    one, and whether a near-equal one stays in its stead."""
+    every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(plain_lines("text")).alias("number", "line"))
+             .withColumn("line", F.trim("line")).where("line <> ''"))
+    distinct = saved(every.select("line").distinct()
+                     .select("line", F.xxhash64("line").alias("id"), F.length("line").alias("length"), _letters().alias("letters")), "lines")
+    near = saved(near_equal_lines(distinct, edits, least_length), "lines").withColumn("near", F.lit(True))
+    places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
+    firsts = places.groupBy("id").agg(F.min(_place()).alias("first")).join(near, "id", "left")
+    return places.join(firsts, "id").withColumn("near", F.col("near").isNotNull())
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """Which lines of each document repeat another.
 
@@ -135,16 +152,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     text), ``n_lines``, ``repeated`` (numbers of the lines, from 0) and
     ``repeated_share`` (of the characters in lines that are not blank).
     """
-    every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(plain_lines("text")).alias("number", "line"))
-             .withColumn("line", F.trim("line")).where("line <> ''"))
-    distinct = saved(every.select("line").distinct()
-                     .select("line", F.xxhash64("line").alias("id"), F.length("line").alias("length"), _letters().alias("letters")), "lines")
-    near = saved(near_equal_lines(distinct, edits, least_length), "lines").withColumn("near", F.lit(True))
-    places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
-    place = F.struct("doc_id", "text_hash", "number")
-    firsts = places.groupBy("id").agg(F.min(place).alias("first")).join(near, "id", "left")
-    again = F.col("near").isNotNull() | (place > F.col("first"))
-    return (places.join(firsts, "id").withColumn("again", again)
+    again = F.col("near") | (_place() > F.col("first"))
+    return (_placed(docs, edits, least_length).withColumn("again", again)
             .groupBy("doc_id", "text_hash")
             .agg(F.count("*").alias("n_lines"),
                  F.sort_array(F.collect_list(F.when(F.col("again"), F.col("number")))).alias("repeated"),
@@ -156,20 +165,43 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines(spark.read.parquet(table_path(tables_dir, "documents")))
 
 
-def cut_lines(docs: DataFrame, most_share: float = 0.5) -> DataFrame:
+def _cut(docs: DataFrame, most_share: float) -> DataFrame:
+    """The numbers of the lines to cut (``again``) from each document (``doc``)."""
+    doc, owner = F.xxhash64("doc_id", "text_hash"), F.xxhash64("first.doc_id", "first.text_hash")
+    held = saved(_placed(docs, EDITS, LEAST_LENGTH)
+                 .groupBy(doc.alias("doc"), "id", owner.alias("owner"), "near", "length")
+                 .agg(F.min("number").alias("stays"), F.collect_set("number").alias("numbers")), "lines")
+    shared = held.where("not near").groupBy("doc", "owner").agg(F.sum("length").alias("shared"))
+    own = shared.where("doc = owner")
+    # What two documents hold together is what is new in either: the lines that
+    # both have are new in the first.
+    together = F.col("theirs") + F.coalesce("own", F.lit(0))
+    copies = (shared.where("doc <> owner").groupBy("doc").agg(F.max(F.struct("shared", "owner")).alias("most"))
+              .select("doc", "most.*")
+              .join(own.select("owner", F.col("shared").alias("theirs")), "owner")
+              .join(own.select("doc", F.col("shared").alias("own")), "doc", "left")
+              .where(F.col("shared") >= most_share * together)
+              .select("doc", F.col("owner").alias("copied")))
+    stays = ~F.col("near") & ((F.col("owner") == F.col("doc")) | F.col("owner").eqNullSafe(F.col("copied")))
+    cut = F.when(stays, F.array_remove("numbers", F.col("stays"))).otherwise(F.col("numbers"))
+    return (held.join(copies, "doc", "left").select("doc", cut.alias("cut")).where(F.size("cut") > 0)
+            .groupBy("doc").agg(F.flatten(F.collect_list("cut")).alias("again")))
+
+
+def cut_lines(docs: DataFrame, most_share: float = 0.95) -> DataFrame:
     """Documents without their repeated lines; all columns stay.
 
-    Documents in which repeated lines hold ``most_share`` of the characters or
-    more stay whole: they are copies, to be judged as documents, not by line.
+    Near copies are to be judged as documents, not by line: if, apart from lines
+    that first stand elsewhere, a document and an earlier one have ``most_share``
+    of their characters in common lines, both keep these lines, once each.
     ``n_chars``, if there is such a column, follows the new text.
     """
     # Longer than any column of the documents, so that no name clashes.
     own = "_" * (1 + max(map(len, docs.columns)))
-    doc, text, again = own + "doc", own + "text", own + "again"
-    found = (repeated_lines(docs).where((F.size("repeated") > 0) & (F.col("repeated_share") < most_share))
-             .select(F.col("doc_id").alias(doc), F.col("text_hash").alias(text), F.col("repeated").alias(again)))
+    doc, again = own + "doc", own + "again"
+    found = _cut(docs, most_share).toDF(doc, again)
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(again, i)), "\n")
-    cut = (docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text)), "left")
+    cut = (docs.join(found, F.xxhash64("doc_id", F.xxhash64("text")) == F.col(doc), "left")
            .withColumn("text", F.when(F.col(again).isNull(), F.col("text")).otherwise(kept)))
     if "n_chars" in docs.columns:
         size = F.when(F.col(again).isNull(), F.col("n_chars")).otherwise(F.length("text"))

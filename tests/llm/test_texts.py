@@ -126,6 +126,16 @@ def test_near_equal_lines_with_other_letters(spark):
     assert sum(len(r.repeated) for r in lines.repeated_lines(docs).collect()) == 1
 
 
+def test_cut_lines_where_most_repeats(spark):
+    # Invented pages: a menu on all of them, one that repeats its own line, and a copy.
+    menu = "home\nnews from the whole region\nwrite to us at any time\nall the terms of use"
+    story = "\n".join(f"{word * 9} tells number {i * i}" for i, word in enumerate(["ab", "cd", "ef", "gh"]))
+    texts = [menu + "\nfirst", menu + "\nsecond", "again and again\n" * 9 + "end", f"{menu}\n{story}", f"{menu}\n{story}\nx"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.cut_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "second", 2: "again and again\nend", 3: story, 4: story + "\nx"}
+
+
 def test_tables_without_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -4,6 +4,7 @@ A notice is a set of runs of five words. Texts are read through windows twice as
 long as the notice, each starting half-way through the one before, so that every
 notice lies whole in some window. Minima of many hash functions retrieve the
 notices that a window may hold; a count of the runs that both have then decides.
+A notice of fewer than five words is a single run, which a text has or has not.
 All steps are built-in Spark functions.
 """
 
@@ -19,6 +20,7 @@ from arrflow.session import table_path
 
 #: Short notices by which works state their license.
 NOTICES = {
+    "All-Rights-Reserved": ["All rights reserved."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -76,12 +78,27 @@ def telling_words(notices: dict[str, list[str]]) -> list[str]:
     return sorted(chosen)
 
 
+def _short_notices(docs: DataFrame, rows: list[tuple[str, str]]) -> DataFrame:
+    """Each place of a notice that is shorter than a run of five words."""
+    short = [(name, words) for name, text in rows if 0 < len(words := re.findall(r"[^\W_]+", text.lower())) < SHINGLE]
+    if not short:
+        return docs.select("doc_id", F.lit("").alias("license"), F.lit(1.0).alias("contained"), F.lit(0).alias("place")).where("false")
+    written = "|".join(r"[^\p{L}\p{N}]+".join(words) for _, words in short)
+    notices = F.array(*(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, words)).alias("run")) for name, words in short))
+    size = F.size("notice.run")
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - size))
+    places = F.filter(starts, lambda i: F.slice("words", i + 1, size) == F.col("notice.run"))
+    return (docs.select("doc_id", "text").where(F.col("text").rlike("(?iu)" + written))
+            .select("doc_id", _words(F.col("text")).alias("words"), F.explode(notices).alias("notice"))
+            .select("doc_id", "notice.license", F.lit(1.0).alias("contained"), F.explode(places).alias("place")))
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """License notices in each text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``notices``
-    lists the notices of each license, of five words or more; capitals and
-    punctuation do not count. Returns a row for each document and license
+    lists the notices of each license; capitals and punctuation do not count,
+    and one of fewer than five words has to stand there whole. Returns a row for each document and license
     found: ``doc_id``, ``license``, ``contained`` (the best share of a notice's
     runs of words) and ``places`` (numbers of the words, from 0, where the
     windows with a match first agree with the notice). Rows that share an id
@@ -112,9 +129,11 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
     first = F.array_min(F.transform(common, lambda s: F.array_position("found", s))) - 1
     return (candidates.withColumn("contained", F.size(common) / F.size("wanted"))
             .where(F.col("contained") >= CONTAINED)
+            .select("doc_id", "license", "contained", (F.col("start") + first).alias("place"))
+            .union(_short_notices(docs, rows))
             .groupBy("doc_id", "license")
             .agg(F.max("contained").alias("contained"),
-                 F.sort_array(F.collect_set(F.col("start") + first)).alias("places")))
+                 F.sort_array(F.collect_set("place")).alias("places")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

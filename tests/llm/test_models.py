@@ -48,6 +48,14 @@ def test_license_notices(spark):
     assert got == {(0, "MIT"): [50], (2, "GPL-3.0"): [0]}
 
 
+def test_short_license_notices(spark):
+    texts = ["(c) the town. All rights\nRESERVED! " + "word " * 9 + "all rights reserved", "All rights reserved.",
+             "all rights are reserved", "overall rights reserved", "reserved", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license): r.places for r in licenses.find_licenses(docs).collect()}
+    assert got == {(0, "All-Rights-Reserved"): [3, 15], (1, "All-Rights-Reserved"): [0]}
+
+
 def test_nearest_is_exact(spark):
     pick = np.random.default_rng(1)
     centres = pick.integers(-200, 200, (6, 8))

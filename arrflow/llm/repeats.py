@@ -5,7 +5,9 @@ trigger is the least hash in reach, so equal text is cut alike wherever it
 stands. A phrase with its surroundings is sent on only if its trigger occurs
 again, and once for each distinct one, so that long repeated text costs little.
 The dictionary of distinct phrases, sharded by trigger, then finds for every
-string of ``width`` bytes whether an equal one starts earlier.
+string of ``width`` bytes whether an equal one starts earlier. A short string
+that is frequent in otherwise different texts would bring one shard a phrase from
+each of them; the strings of such phrases are sharded by their own hashes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrflow.llm import words as W
-from arrflow.llm.rounds import Known, Teams, by_shard, member, pack, repeated, unpack
+from arrflow.llm.rounds import Known, Teams, member, pack, unpack
 from arrflow.session import table_path
 
 WIDTH = 100
@@ -28,6 +30,9 @@ WIDTH = 100
 #: Bytes that a trigger's hash covers.
 TRIGGER = 32
 
+#: Distinct phrases that a shard takes for one trigger, besides one from each team.
+MANY_PHRASES = 4096
+
 SCHEMA = "doc_id long, n_bytes long, spans array<struct<first:long,last:long>>, kept binary"
 
 
@@ -81,9 +86,54 @@ def earliest(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndar
     return found
 
 
+def strings(texts: W.Texts, own: Phrases, taken: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """All strings of the phrases ``taken``: place in the data, hash, document and start."""
+    if not len(taken):
+        return tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64))
+    size = own.last[taken] - own.first[taken] + 1
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    phrase = np.repeat(taken, size)
+    at = own.first[phrase] + within
+    return at, W.Rolling(W.byte_values(texts)).runs(at, at + width), own.doc[phrase], own.start[phrase] + within
+
+
+def _places(shard_of: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each shard stands in the array."""
+    order = np.argsort(shard_of, kind="stable")
+    found, first = np.unique(shard_of[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, first[1:]))) if len(order) else {}
+
+
+def _sorted(packed: list[bytes]) -> np.ndarray:
+    return np.sort(np.concatenate([unpack(p) for p in packed] or [np.empty(0, np.uint64)]))
+
+
+def _triggers(asked: list[bytes], many: int) -> Iterator[bytes]:
+    """For each team's triggers, those with several distinct phrases in all
+    teams, and apart from them those with too many for one shard."""
+    asked = [(unpack(hashes), unpack(n, np.uint32)) for hashes, n in map(pickle.loads, asked)]
+    found, place = np.unique(np.concatenate([hashes for hashes, _ in asked]), return_inverse=True)
+    total = np.bincount(place, np.concatenate([n for _, n in asked]), len(found))
+    crowded = total - np.bincount(place, minlength=len(found)) > many
+    again = found[(total > 1) & ~crowded]
+    for hashes, _ in asked:
+        yield pickle.dumps((pack(hashes[member(hashes, again)]), pack(hashes[member(hashes, found[crowded])])))
+
+
+def _elsewhere(asked: list[tuple[bytes, ...]]) -> Iterator[bytes]:
+    """For each team's earliest strings, the hashes of those that start earlier elsewhere."""
+    own = [(unpack(h), unpack(d, np.int64), unpack(s, np.int64)) for h, d, s in asked]
+    hashes, doc, start = (np.concatenate(part) for part in zip(*own))
+    head = earliest(hashes, doc, start)
+    again = (doc != doc[head]) | (start != start[head])
+    for part, found in zip(own, np.split(again, np.cumsum([len(h) for h, _, _ in own])[:-1])):
+        yield pack(part[0][found])
+
+
 def _repeats(asked: list[bytes], width: int) -> Iterator[bytes]:
-    """For each team's phrases, which of their strings start earlier elsewhere."""
+    """For each team's phrases and single strings, which strings start earlier elsewhere."""
     asked = [pickle.loads(a) for a in asked]
+    single = _elsewhere([a[5] for a in asked])
     content, doc, start, size = (np.concatenate([a[k] for a in asked]) for k in range(4))
     data = np.frombuffer(b"".join(a[4] for a in asked), np.uint8)
     begins = np.concatenate([[0], np.cumsum(size + width - 1)[:-1]])
@@ -105,11 +155,11 @@ def _repeats(asked: list[bytes], width: int) -> Iterator[bytes]:
     done = 0
     for a in asked:
         n = int(a[3].sum())
-        yield pickle.dumps((a[0], a[3], np.packbits(again[done:done + n])))
+        yield pickle.dumps((a[0], a[3], np.packbits(again[done:done + n]), next(single), a[6]))
         done += n
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, many_phrases: int = MANY_PHRASES) -> DataFrame:
     """Cut every byte covered by a string of ``width`` bytes that also starts
     earlier: in a document with a smaller id, or before in the same document.
 
@@ -130,26 +180,35 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             yield texts, phrases(texts, ids[part], width)
 
     def triggers(rows: pa.Table, _: Known) -> Iterator[tuple[int, bytes]]:
-        own = np.concatenate([p.trigger for _, p in cut(rows)])
-        for shard, hashes in by_shard(own, (own % shards).astype(np.int64), int(shards)):
-            yield shard, pack(hashes)
+        trigger, content = (np.concatenate(p) for p in zip(*((p.trigger, p.content) for _, p in cut(rows))))
+        own, n = np.unique(trigger[np.unique(content, return_index=True)[1]], return_counts=True)
+        for shard, at in _places(own % shards).items():
+            yield shard, pickle.dumps((pack(own[at]), pack(n[at].astype(np.uint32))))
 
     def dictionary(rows: pa.Table, known: Known) -> Iterator[tuple[int, bytes]]:
-        again = np.sort(np.concatenate([unpack(k) for k in known.values()] or [np.empty(0, np.uint64)]))
-        found = []
+        replies = [pickle.loads(k) for k in known.values()]
+        again, crowded = (_sorted([r[k] for r in replies]) for k in (0, 1))
+        found, single = [], []
         for texts, own in cut(rows):
             taken = np.flatnonzero(member(own.trigger, again))
             data = texts.data.tobytes()
             spans = zip(own.first[taken].tolist(), (own.last[taken] + width).tolist())
             found.append((Phrases(*(part[taken] for part in own)), [data[a:b] for a, b in spans]))
+            single.append(strings(texts, own, np.flatnonzero(member(own.trigger, crowded)), width)[1:])
         own = Phrases(*(np.concatenate(parts) for parts in zip(*(p for p, _ in found))))
         raw = [r for _, some in found for r in some]
         heads = np.unique(earliest(own.content, own.doc, own.start))
-        place = (own.trigger[heads] % shards).astype(np.int64)
-        for shard in np.unique(place):
-            sent = heads[place == shard]
-            yield int(shard), pickle.dumps((own.content[sent], own.doc[sent], own.start[sent],
-                                            own.last[sent] - own.first[sent] + 1, b"".join([raw[i] for i in sent])))
+        single = [np.concatenate(part) for part in zip(*single)]
+        firsts = np.unique(earliest(*single))
+        single = [part[firsts] for part in single]
+        by_trigger, by_string, split = (_places(h % shards) for h in (own.trigger[heads], single[0], crowded))
+        none = np.empty(0, np.int64)
+        for shard in sorted({*by_trigger, *by_string, *split}):
+            sent, strings_sent = heads[by_trigger.get(shard, none)], by_string.get(shard, none)
+            yield shard, pickle.dumps((own.content[sent], own.doc[sent], own.start[sent],
+                                       own.last[sent] - own.first[sent] + 1, b"".join([raw[i] for i in sent]),
+                                       tuple(pack(part[strings_sent]) for part in single),
+                                       pack(crowded[split.get(shard, none)])))
 
     def result(rows: pa.Table, known: Known) -> pa.Table:
         parts = list(cut(rows))
@@ -164,8 +223,15 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         order = np.argsort(content)
         first_bit = (np.cumsum(size) - size)[order]
         content = content[order]
+        elsewhere, crowded = (_sorted([r[k] for r in replies]) for k in (3, 4))
+        single = [strings(texts, own, np.flatnonzero(member(own.trigger, crowded)), width) for texts, own in parts]
+        at, hashes, doc, start = (np.concatenate(part) for part in zip(*single))
+        head = earliest(hashes, doc, start)
+        known_before = (doc != doc[head]) | (start != start[head]) | member(hashes, elsewhere)
+        cuts = np.cumsum([len(part[0]) for part in single])[:-1]
+        single = [a[b] for a, b in zip(np.split(at, cuts), np.split(known_before, cuts))]
         n_bytes, spans, kept, done = [], [], [], 0
-        for texts, own in parts:
+        for (texts, own), alone in zip(parts, single):
             n = len(texts.data)
             change = np.zeros(n + 1, np.int64)
             mine = slice(done, done + len(own.first))
@@ -180,6 +246,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             starts = (np.repeat(own.first[some], length) + within)[again[bits].astype(bool)] if len(some) else none
             np.add.at(change, starts, 1)
             np.subtract.at(change, starts + width, 1)
+            np.add.at(change, alone, 1)
+            np.subtract.at(change, alone + width, 1)
             gone = np.cumsum(change[:n]) > 0
             for a, b in zip(texts.bounds[:-1], texts.bounds[1:]):
                 edges = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).reshape(-1, 2)
@@ -190,7 +258,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return pa.table({"doc_id": rows["doc_id"].cast(pa.int64()), "n_bytes": pa.array(n_bytes, pa.int64()),
                          "spans": pa.array(spans, pa.list_(span)), "kept": pa.array(kept, pa.binary())})
 
-    answers = teams.ask(dictionary, lambda asked: _repeats(asked, width), teams.ask(triggers, repeated))
+    answers = teams.ask(dictionary, lambda asked: _repeats(asked, width), teams.ask(triggers, lambda asked: _triggers(asked, many_phrases)))
     return teams.finish(result, SCHEMA, answers)
 
 

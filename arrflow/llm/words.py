@@ -31,7 +31,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 def _powers(base: int, n: int, known: dict = {}) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; kept for the next call."""
-    if len(known.get(base, ())) < n:
+    if base not in known or len(known[base]) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         known[base] = np.cumprod(steps, dtype=np.uint64)

@@ -46,6 +46,32 @@ def test_earlier_byte_strings(docs):
     assert Counter((d, n, bytes(k)) for d, n, k in got.collect()) == want
 
 
+def test_frequent_string_in_different_texts(spark, docs, monkeypatch):
+    plain = lambda rows: Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in rows.collect())
+    assert plain(repeats.remove_repeats(docs, many_phrases=0)) == plain(repeats.remove_repeats(docs))
+
+    class Watched(repeats.Teams):
+        def __init__(self, docs):
+            super().__init__(docs, team_bytes=50_000)
+
+        def ask(self, questions, reply, answers=None):
+            def small(asked):
+                assert sum(map(len, asked)) < 300_000
+                return reply(asked)
+            return super().ask(questions, small, answers)
+
+    # Invented texts around one footer; each tenth has the surroundings of the one before.
+    pick, footer = np.random.default_rng(5), "all pages of this site may be read by anyone at any time of day or night, 90 bytes.."
+    texts = []
+    for i in range(4000):
+        around = "".join(map(chr, pick.integers(97, 123, 240)))
+        texts.append(texts[-1][60:] + "!" if i % 10 == 9 else around[:120] + footer + around[120:])
+    monkeypatch.setattr(repeats, "Teams", Watched)
+    many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(many, many_phrases=100).collect()}
+    assert got == {i: "!" if i % 10 == 9 else text for i, text in enumerate(texts)}
+
+
 def test_tokens_go_there_and_back(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, want = Tokenizer.from_file(file), Counter()

@@ -19,15 +19,16 @@ from arrflow.session import fresh_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options) -> DataFrame:
     """The rows, written to the shared work folder and read from there: a lost
     executor takes nothing with it, and later jobs don't compute them anew. What
-    was shuffled to make them is no longer needed and makes room."""
+    was shuffled to make them is no longer needed and makes room. ``options`` are
+    those of the writer."""
     spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,23 +1,15 @@
 """Upserting the annual totals of newly loaded ledger files into a stored
 annual totals table.
 
-The stored table is kept as numbered versions under one folder::
-
-    <table_dir>/version=000001/totals/         the annual totals
-    <table_dir>/version=000001/applied_files/  every source file folded in
-
-Each merge reads the latest complete version and writes the next one, so a
-version is never overwritten while it is read, a failed merge leaves the
-previous version intact, and totals and the list of applied files always
-move together. A merge folds in only the lines of source files the latest
-version has not applied yet, so applying a file a second time changes
-nothing.
-
-The batch is totalled on its own first (partial aggregation, one shuffle of
-the batch's keys), then combined with the stored totals in a full outer
-join on the key: an existing key gets the batch total added, a new key is
-inserted. Only the (small) batch totals and the stored totals meet in that
-join, never the ledger itself.
+The table lies in buckets of whole customers (see :mod:`arrflow.streaming.buckets`).
+A merge totals the new lines on their own first, and rewrites only the buckets of
+the customers in them. The source files that a merge folded in are stored with it
+and count once its totals do, so both always move together::
+
+    <table_dir>/files/batch=2/   source files that merge 2 added
+
+A merge folds in only lines of source files that the table does not have yet, so
+applying a file a second time changes nothing.
 """
 
 from __future__ import annotations
@@ -26,80 +18,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrflow.functions.money import TOTAL
-from arrflow.streaming.refresh import TOTAL_COLUMNS, TOTAL_KEYS, running_totals
-
-TOTALS_SCHEMA = ("metric string, customer bigint, product string, year int, "
-                 "value decimal(38,2)")
-APPLIED_SCHEMA = "source_file string"
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the complete versions of the table, oldest first."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        done = spark._jvm.org.apache.hadoop.fs.Path(
-            status.getPath(), "applied_files/_SUCCESS")
-        if fs.exists(done):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _version_dir(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/version={version:06d}"
+from arrflow.streaming.buckets import BUCKET_ROWS, TOTAL_COLUMNS, TOTAL_KEYS, TOTALS_SCHEMA, BucketedTable
+from arrflow.streaming.refresh import running_totals
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = _versions(spark, table_dir)
-    return versions[-1] if versions else None
+    """The number of the last merge, 1 for the initial totals, or None."""
+    batch = BucketedTable(spark, table_dir).state().batch
+    return batch if batch > 0 else None
 
 
-def read_merged_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The annual totals of the latest complete version."""
+def _existing(spark: SparkSession, table_dir: str) -> tuple[BucketedTable, int]:
     version = latest_version(spark, table_dir)
     if version is None:
-        raise FileNotFoundError(f"no complete version under {table_dir}")
-    return (spark.read.schema(TOTALS_SCHEMA)
-            .parquet(f"{_version_dir(table_dir, version)}/totals"))
+        raise FileNotFoundError(f"no totals table under {table_dir}")
+    return BucketedTable(spark, table_dir), version
+
+
+def read_merged_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The annual totals after the last complete merge."""
+    table, _ = _existing(spark, table_dir)
+    return table.read("totals", TOTALS_SCHEMA, table.state().versions).select(*TOTAL_COLUMNS)
 
 
 def read_applied_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Source files folded into the latest complete version."""
-    version = latest_version(spark, table_dir)
-    if version is None:
-        raise FileNotFoundError(f"no complete version under {table_dir}")
-    return (spark.read.schema(APPLIED_SCHEMA)
-            .parquet(f"{_version_dir(table_dir, version)}/applied_files"))
+    """Source files that are in the table."""
+    table, version = _existing(spark, table_dir)
+    return (spark.read.schema("source_file string, batch bigint").parquet(f"{table.folder}/files")
+            .where(F.col("batch") <= version).select("source_file"))
 
 
-def _write_version(table_dir: str, version: int, totals: DataFrame,
-                   applied: DataFrame) -> None:
-    target = _version_dir(table_dir, version)
-    totals.select(*TOTAL_COLUMNS).write.mode("overwrite").parquet(
-        f"{target}/totals")
-    # Written last: its _SUCCESS marker is what makes the version complete.
-    applied.write.mode("overwrite").parquet(f"{target}/applied_files")
+def _fold(table: BucketedTable, version: int, totals: DataFrame, files: DataFrame) -> int:
+    files.write.mode("overwrite").parquet(f"{table.folder}/files/batch={version}")
+    table.fold(totals, version, add_totals)
+    return version
 
 
 def initialise_totals(spark: SparkSession, table_dir: str, lines: DataFrame,
                       applied_files: DataFrame | None = None,
-                      start_year: int = 2018, end_year: int = 2023) -> int:
+                      start_year: int = 2018, end_year: int = 2023,
+                      bucket_rows: int = BUCKET_ROWS) -> int:
     """Write version 1 of the table from raw ledger ``lines``: their annual
     totals and the source files counted as applied (by default every file
     the lines came from; pass fewer when some files are only partly in)."""
     if latest_version(spark, table_dir) is not None:
         raise FileExistsError(f"{table_dir} already holds a totals table")
-    totals = running_totals(lines, start_year, end_year)
-    applied = (applied_files if applied_files is not None
-               else lines).select("source_file").distinct()
-    _write_version(table_dir, 1, totals, applied)
-    return 1
+    files = lines if applied_files is None else applied_files
+    return _fold(BucketedTable(spark, table_dir, bucket_rows), 1, running_totals(lines, start_year, end_year),
+                 files.select("source_file").distinct())
 
 
 def add_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -113,24 +79,17 @@ def add_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
-                start_year: int = 2018, end_year: int = 2023) -> int:
+                start_year: int = 2018, end_year: int = 2023, bucket_rows: int = BUCKET_ROWS) -> int:
     """Fold raw ledger ``lines`` of one or more source files into the table
     and return the new version number (the same number when every file was
     already applied, in which case nothing is written)."""
-    version = latest_version(spark, table_dir)
-    if version is None:
-        raise FileNotFoundError(f"no totals table under {table_dir}")
-    applied = read_applied_files(spark, table_dir)
-    fresh = lines.join(applied, "source_file", "left_anti").persist()
+    _, version = _existing(spark, table_dir)
+    fresh = lines.join(read_applied_files(spark, table_dir), "source_file", "left_anti").persist()
     try:
-        new_files = fresh.select("source_file").distinct()
-        if new_files.isEmpty():
+        files = fresh.select("source_file").distinct()
+        if files.isEmpty():
             return version
-        batch = running_totals(fresh, start_year, end_year)
-        merged = add_totals(read_merged_totals(spark, table_dir), batch)
-        _write_version(table_dir, version + 1, merged,
-                       applied.unionByName(new_files))
+        return _fold(BucketedTable(spark, table_dir, bucket_rows), version + 1,
+                     running_totals(fresh, start_year, end_year), files)
     finally:
         fresh.unpersist()
-    return version + 1
-

@@ -5,18 +5,15 @@ and a key that stops billing simply has no further row. Labels come from ARR
 alone and are put on every totals row of the same customer (and product) and
 period, whatever its metric.
 
-Two equivalent plans are offered:
-
-* the step-by-step form (``customer_prior_arr`` ... ``attach_product_status``)
-  mirrors the original tagging: ARR series, previous row, label, left join;
-* :func:`tag_observed` computes the same labels without any join: totals are
-  hash-partitioned by customer once, and every later step is a window whose
-  partition keys include the customer, so nothing shuffles again.
+Single series of one customer or product are labelled row by row. Totals of all
+metrics get both labels from :func:`with_observed_labels`, without a join: once
+they are partitioned by customer, every step is a window whose keys include the
+customer, so nothing shuffles again and the totals are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrflow.functions.labels import final_label, observed_movement
@@ -52,37 +49,6 @@ def product_status(prior: DataFrame) -> DataFrame:
                           F.col("product")))
 
 
-def attach_customer_status(totals: DataFrame, cust_status: DataFrame,
-                           period_cols: list[str] | None = None) -> DataFrame:
-    """Left-join the customer label onto every totals row of that customer
-    and period. The status side has one row per customer and period, so no
-    row is added or lost; it grows with the data, so the join strategy is
-    left to adaptive execution."""
-    period_cols = period_cols or ["year"]
-    keys = ["customer", *period_cols]
-    labels = cust_status.select(*keys, CUSTOMER_LABEL)
-    return totals.join(labels, keys, "left").select(
-        *totals.columns, CUSTOMER_LABEL)
-
-
-def attach_product_status(attached: DataFrame, prod_status: DataFrame,
-                          period_cols: list[str] | None = None) -> DataFrame:
-    """Left-join the customer-product label onto every row of that key."""
-    period_cols = period_cols or ["year"]
-    keys = ["customer", "product", *period_cols]
-    labels = prod_status.select(*keys, PRODUCT_LABEL_TEMP)
-    return attached.join(labels, keys, "left").select(
-        *attached.columns, PRODUCT_LABEL_TEMP)
-
-
-def resolve_final_label(attached: DataFrame) -> DataFrame:
-    """Replace the temporary customer-product label by the final label."""
-    return (attached
-            .withColumn(FINAL_LABEL, final_label(F.col(CUSTOMER_LABEL),
-                                                 F.col(PRODUCT_LABEL_TEMP)))
-            .drop(PRODUCT_LABEL_TEMP))
-
-
 def final_status_pairs(attached: DataFrame) -> DataFrame:
     """Each (customer label, customer-product label) pair met, NULL counting
     as a value, with its final label and number of rows."""
@@ -93,50 +59,72 @@ def final_status_pairs(attached: DataFrame) -> DataFrame:
                     final_label(c, k).alias("final_status"), "rows"))
 
 
-def tag_observed(totals: DataFrame, period_cols: list[str] | None = None,
-                 order_col: str | None = None) -> DataFrame:
-    """Totals plus customer and final labels, computed without joins.
+def with_observed_labels(totals: DataFrame, period_cols: list[str] | None = None,
+                         order_col: str | None = None, value: str = "value",
+                         suffix: str = "") -> DataFrame:
+    """Totals plus the customer and the customer-product label of each row.
 
-    ``totals`` has ``metric, customer, product, <period_cols>, value``.
-    ``order_col`` orders periods (``year`` or ``period_index``).
+    ``totals`` has ``metric, customer, product, <period_cols>`` and ``value`` and
+    is partitioned by customer. ``order_col`` orders periods (``year`` or
+    ``period_index``). A row whose ``value`` is NULL is taken as absent, and
+    ``suffix`` ends the names of the new columns, so that several states of the
+    same totals can be labelled side by side.
 
     Per row: the customer's ARR in the period and the customer-product's ARR
     in the period are conditional window sums (NULL when the period has no
     ARR row); the prior value is the last non-NULL ARR of an earlier period,
-    which is the previous period present. All windows are partitioned by a
-    superset of ``customer``, so a single hash exchange on the customer
-    serves them all. After aggregation one customer holds at most
-    metrics x products x periods rows, so even a very large account is small.
+    which is the previous period present. After aggregation one customer holds at
+    most metrics x products x periods rows, so even a very large account is small.
     """
     period_cols = period_cols or ["year"]
-    if order_col is None:
-        order_col = "year" if period_cols == ["year"] else "period_index"
-    arr_value = F.when(is_arr_metric(), F.col("value"))
-    by_customer = Window.partitionBy("customer", *period_cols)
-    by_product = Window.partitionBy("customer", "product", *period_cols)
-    earlier = Window.unboundedPreceding
-    cust_history = (Window.partitionBy("customer").orderBy(order_col)
-                    .rangeBetween(earlier, -1))
-    prod_history = (Window.partitionBy("customer", "product").orderBy(order_col)
-                    .rangeBetween(earlier, -1))
-
-    staged = (totals.repartition("customer")
-              .withColumn("_cust_arr", F.sum(arr_value).over(by_customer))
-              .withColumn("_prod_arr", F.sum(arr_value).over(by_product)))
-    staged = (staged
-              .withColumn("_cust_prior",
-                          F.last("_cust_arr", ignorenulls=True).over(cust_history))
-              .withColumn("_prod_prior",
-                          F.last("_prod_arr", ignorenulls=True).over(prod_history)))
-    cust = F.when(F.col("_cust_arr").isNotNull(),
-                  observed_movement(F.col("_cust_arr"), F.col("_cust_prior")))
-    prod = F.when(F.col("_prod_arr").isNotNull(),
-                  observed_movement(F.col("_prod_arr"), F.col("_prod_prior"),
-                                    F.col("product")))
-    return (staged
-            .withColumn(CUSTOMER_LABEL, cust)
-            .withColumn(FINAL_LABEL, final_label(F.col(CUSTOMER_LABEL), prod))
-            .select(*totals.columns, CUSTOMER_LABEL, FINAL_LABEL))
+    order_col = order_col or ("year" if period_cols == ["year"] else "period_index")
+    arr_value = F.when(is_arr_metric(), F.col(value))
+
+    def label(keys: list[str], product: Column | None = None) -> tuple[Column, Column, Column]:
+        now, prior = f"_now_{len(keys)}", f"_prior_{len(keys)}"
+        history = (Window.partitionBy(*keys).orderBy(order_col)
+                   .rangeBetween(Window.unboundedPreceding, -1))
+        return (F.sum(arr_value).over(Window.partitionBy(*keys, *period_cols)).alias(now),
+                F.last(now, ignorenulls=True).over(history).alias(prior),
+                F.when(F.col(now).isNotNull() & F.col(value).isNotNull(),
+                       observed_movement(F.col(now), F.col(prior), product)))
+
+    customer = label(["customer"])
+    product = label(["customer", "product"], F.col("product"))
+    return (totals.select("*", customer[0], product[0]).select("*", customer[1], product[1])
+            .select(*totals.columns, customer[2].alias(CUSTOMER_LABEL + suffix),
+                    product[2].alias(PRODUCT_LABEL_TEMP + suffix)))
+
+
+def with_final_label(labelled: DataFrame, suffix: str = "") -> DataFrame:
+    """The final label in place of the customer-product label."""
+    names = {PRODUCT_LABEL_TEMP + suffix: final_label(F.col(CUSTOMER_LABEL + suffix), F.col(PRODUCT_LABEL_TEMP + suffix))
+             .alias(FINAL_LABEL + suffix)}
+    return labelled.select(*[names.get(c, F.col(c)) for c in labelled.columns])
+
+
+def tag_observed(totals: DataFrame, period_cols: list[str] | None = None,
+                 order_col: str | None = None) -> DataFrame:
+    """Totals plus customer and final labels."""
+    return with_final_label(with_observed_labels(totals.repartition("customer"), period_cols, order_col))
+
+
+def restated(totals: DataFrame) -> DataFrame:
+    """Keys whose value or labels differ between two states of annual totals.
+
+    ``totals`` has the key columns with ``value_before`` and ``value_after``, NULL
+    where a state lacks the key; its labels are then NULL too. NULL equals NULL.
+    """
+    rows = totals.repartition("customer")
+    for suffix in ("_before", "_after"):
+        rows = with_final_label(with_observed_labels(rows, value=f"value{suffix}", suffix=suffix), suffix)
+        present = F.col(f"value{suffix}").isNotNull()
+        rows = rows.withColumn(FINAL_LABEL + suffix, F.when(present, F.col(FINAL_LABEL + suffix)))
+    names = {"value": "value", CUSTOMER_LABEL: "cust_status", FINAL_LABEL: "custprod_status"}
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in names]
+    return rows.where(~(same[0] & same[1] & same[2])).select(
+        "metric", "customer", "product", "year",
+        *[F.col(c + suffix).alias(name + suffix) for c, name in names.items() for suffix in ("_before", "_after")])
 
 
 def status_summary(tagged: DataFrame, period_cols: list[str] | None = None

@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrflow.functions.money import TOTAL
@@ -51,6 +51,15 @@ def period_totals(rows: DataFrame, grain: Grain = Grain.YEAR,
     return totals.select(*cols, "value")
 
 
+def annual_totals_around(rows: DataFrame, early: Column) -> DataFrame:
+    """Annual totals of all rows (``value_after``) beside those of the ``early``
+    ones alone (``value_before``, NULL for a key without any), in one aggregation."""
+    value = F.col("value").cast(TOTAL)
+    return rows.groupBy(*TOTAL_KEYS, "year").agg(
+        F.when(F.count_if(early) > 0, F.coalesce(F.sum(F.when(early, value)), _zero())).cast(TOTAL).alias("value_before"),
+        F.coalesce(F.sum(value), _zero()).cast(TOTAL).alias("value_after"))
+
+
 def is_arr_metric() -> F.Column:
     """ARR rows: derived ``ARR`` and ledger ``ARR``/``arr`` alike."""
     return F.lower("metric") == "arr"

@@ -1,11 +1,11 @@
 """Calendar-mode jobs: alignment, lifecycles, calendar tagging, ARR bridges,
 waterfall bars and the comparison of the two labelling modes.
 
-Totals are computed once, hash-partitioned by customer and checkpointed to
-the shared work folder. The latest period (``as_of``) is read off the
-checkpoint, and every later step (ARR series, alignment, labels) runs on
-windows whose keys include the customer, so no further shuffle is needed
-until the bridge aggregation, which shuffles one row per period.
+ARR totals are computed once and written to the shared work folder in buckets
+by customer; the latest period (``as_of``) is noted on the way. Every later step
+(ARR series, alignment, labels) runs on windows whose keys include the customer,
+so no further shuffle is needed until the bridge aggregation, which shuffles one
+row per period.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from arrflow.functions.money import TOTAL
 from arrflow.functions.periods import Grain
 from arrflow.operators import bridge, lifecycle
 from arrflow.operators import totals as tot
-from arrflow.plans.common import (by_customer_checkpoint,
-                                  calendar_customer_label_sql,
+from arrflow.operators.status import with_final_label, with_observed_labels
+from arrflow.plans.common import (by_customer_table, calendar_customer_label_sql,
                                   calendar_product_label_sql, clean_ctes,
-                                  final_label_sql, latest_period,
-                                  period_column, totals_of)
-from arrflow.plans.status_jobs import REVENUE_STATUS_SQL, tagged_rows
+                                  final_label_sql, period_column,
+                                  totals_of)
+from arrflow.plans.status_jobs import REVENUE_STATUS_SQL
 from arrflow.session import fresh_dir, table_path
 from arrflow.sources.ledger import read_ledger_table
 from arrflow.sources.sinks import read_partitioned, write_partitioned
@@ -31,7 +31,7 @@ from arrflow.operators import cleaning
 
 
 class CalendarBasis:
-    """Checkpointed totals of one grain and ARR basis, with ``as_of``."""
+    """Stored ARR totals of one grain and ARR basis, with ``as_of``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str,
                  grain: Grain = Grain.YEAR, arr_basis: str = "sum",
@@ -39,8 +39,7 @@ class CalendarBasis:
         self.grain = grain
         self.period = period_column(grain)
         totals = totals_of(spark, tables_dir, grain, arr_basis, ledger=ledger)
-        saved, self.totals = by_customer_checkpoint(spark, totals)
-        self.as_of = latest_period(saved, self.period)
+        self.totals, self.as_of = by_customer_table(totals, self.period, tot.is_arr_metric())
 
     def arr_series(self, keys: list[str]) -> DataFrame:
         return tot.arr_series(self.totals, keys, [self.period])
@@ -102,7 +101,7 @@ def calendar_rows(spark: SparkSession, tables_dir: str,
                   grain: Grain = Grain.YEAR, arr_basis: str = "sum"
                   ) -> DataFrame:
     """Calendar-mode final labels at any grain and ARR basis (lazy after the
-    totals checkpoint)."""
+    totals are written)."""
     return CalendarBasis(spark, tables_dir, grain, arr_basis).calendar_rows()
 
 
@@ -194,9 +193,10 @@ def mode_differences(observed: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def label_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where observed-mode and calendar-mode final labels disagree."""
-    return mode_differences(tagged_rows(spark, tables_dir),
-                            calendar_rows(spark, tables_dir))
+    """Where observed-mode and calendar-mode final labels disagree. Labels rest
+    on ARR alone, so both come from the same stored ARR totals."""
+    basis = CalendarBasis(spark, tables_dir)
+    return mode_differences(with_final_label(with_observed_labels(basis.totals)), basis.calendar_rows())
 
 
 # ---------------------------------------------------------------------------

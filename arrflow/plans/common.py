@@ -14,14 +14,16 @@ check of the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arrflow.functions.periods import Grain
 from arrflow.operators.arr import with_arr_inline
 from arrflow.operators.cleaning import clean_rows
 from arrflow.operators.totals import period_totals
-from arrflow.session import work_root
+from arrflow.session import fresh_dir
 from arrflow.sources.ledger import read_ledger_table
 
 START_YEAR = 2018
@@ -57,21 +59,27 @@ def period_column(grain: Grain) -> str:
     return "year" if grain is Grain.YEAR else "period_index"
 
 
-def by_customer_checkpoint(spark: SparkSession, totals: DataFrame
-                           ) -> tuple[DataFrame, DataFrame]:
-    """Checkpoint totals to the shared work folder, cutting the lineage back
-    to the ledger, and return them twice: as saved (to read the latest
-    period off cheaply) and hash-partitioned by customer. Every later window
-    and aggregation keys on a superset of the customer, so that one
-    exchange of the (aggregated) totals serves them all."""
-    work_root(spark)
-    saved = totals.checkpoint(eager=True)
-    return saved, saved.repartition("customer")
-
-
-def latest_period(totals: DataFrame, period_col: str) -> int | None:
-    """The latest period among totals (one scalar, computed distributed)."""
-    return totals.agg(F.max(period_col)).first()[0]
+def by_customer_table(totals: DataFrame, period_col: str, metrics: Column
+                      ) -> tuple[DataFrame, int | None]:
+    """Write the totals of some ``metrics`` to the shared work folder, in
+    buckets by customer, and return them with the latest period of all totals,
+    whatever their metric, which is noted while they are written.
+
+    Every later window and aggregation keys on a superset of the customer, so
+    the buckets serve them all and the table is read without another shuffle.
+    There are as many buckets as the session has shuffle partitions. The catalog
+    needs the table's entry only until its columns and buckets are read.
+    """
+    spark, latest = totals.sparkSession, Observation()
+    path = fresh_dir(spark, "totals")
+    name = os.path.basename(path).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (totals.observe(latest, F.max(period_col).alias("period")).filter(metrics)
+     .repartition(buckets, "customer")
+     .write.format("parquet").bucketBy(buckets, "customer").option("path", path).saveAsTable(name))
+    saved = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return saved, latest.get["period"]
 
 
 # ---------------------------------------------------------------------------

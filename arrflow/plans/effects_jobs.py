@@ -1,8 +1,8 @@
 """Price, volume and mix jobs at yearly, quarterly and monthly grain, the
 revenue effects bridge and the per-customer roll-up.
 
-Revenue and Volume totals are checkpointed hash-partitioned by customer, so
-the alignment (per customer-product) and the mix-group totals (per customer
+Revenue and Volume totals are written once, in buckets by customer, so the
+alignment (per customer-product) and the mix-group totals (per customer
 and period) are windows over one partitioning. A customer's rows after
 aggregation are bounded by products x periods, so a very large account
 does not overload a task.
@@ -11,11 +11,12 @@ does not overload a task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrflow.functions.periods import Grain
 from arrflow.operators import bridge, effects
-from arrflow.plans.common import (by_customer_checkpoint, clean_ctes,
-                                  latest_period, period_column, totals_of)
+from arrflow.plans.common import (by_customer_table, clean_ctes,
+                                  period_column, totals_of)
 from arrflow.session import fresh_dir, table_path
 from arrflow.sources.ledger import read_ledger_table
 from arrflow.sources.sinks import read_partitioned, write_partitioned
@@ -34,9 +35,8 @@ def effect_rows(spark: SparkSession, tables_dir: str,
     volume unit instead of the customer and period.
     """
     period = period_column(grain)
-    saved, totals = by_customer_checkpoint(
-        spark, totals_of(spark, tables_dir, grain, ledger=ledger))
-    as_of = latest_period(saved, period)
+    totals, as_of = by_customer_table(totals_of(spark, tables_dir, grain, ledger=ledger), period,
+                                      F.col("metric").isin("Revenue", "Volume"))
     series = effects.revenue_volume_series(totals, period)
     mix_keys = ["customer", period]
     if by_unit:

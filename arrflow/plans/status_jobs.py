@@ -17,8 +17,8 @@ from arrflow.functions.periods import Grain
 from arrflow.operators import cleaning, status
 from arrflow.operators import totals as tot
 from arrflow.plans.common import (END_YEAR, START_YEAR, clean_ctes,
-                                  final_label_sql, observed_label_sql,
-                                  totals_of)
+                                  final_label_sql, ledger_arr_rows,
+                                  observed_label_sql, totals_of)
 from arrflow.session import fresh_dir
 from arrflow.sources.ledger import read_ledger_table
 from arrflow.sources.sinks import read_partitioned, write_partitioned
@@ -54,19 +54,12 @@ def product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = totals_of(spark, tables_dir)
-    cust = status.customer_status(_prior(tot.customer_arr(totals), ["customer"]))
-    prod = status.product_status(
-        _prior(tot.product_arr(totals), ["customer", "product"]))
-    return status.attach_product_status(
-        status.attach_customer_status(totals, cust), prod)
+    return status.with_observed_labels(totals_of(spark, tables_dir).repartition("customer"))
 
 
 def attach_customer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual totals with the customer label of their customer and year."""
-    totals = totals_of(spark, tables_dir)
-    cust = status.customer_status(_prior(tot.customer_arr(totals), ["customer"]))
-    return status.attach_customer_status(totals, cust)
+    return _attached(spark, tables_dir).drop(status.PRODUCT_LABEL_TEMP)
 
 
 def attach_product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,36 +138,13 @@ def tagged_roundtrip(spark: SparkSession, tables_dir: str,
     return read_partitioned(spark, out, like=tagged)
 
 
-def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys whose value or labels differ between two tagged tables (NULL
-    equal to NULL); keys on one side only are included."""
-    keys = ["metric", "customer", "product", "year"]
-    cols = ["value", status.CUSTOMER_LABEL, status.FINAL_LABEL]
-    b = before.select(*keys, *[F.col(c).alias(f"{c}_b") for c in cols])
-    a = after.select(*keys, *[F.col(c).alias(f"{c}_a") for c in cols])
-    joined = b.join(a, keys, "full_outer")
-    changed = None
-    for c in cols:
-        diff = ~F.col(f"{c}_b").eqNullSafe(F.col(f"{c}_a"))
-        changed = diff if changed is None else changed | diff
-    return joined.filter(changed).select(
-        *keys,
-        F.col("value_b").alias("value_before"),
-        F.col("value_a").alias("value_after"),
-        F.col(f"{status.CUSTOMER_LABEL}_b").alias("cust_status_before"),
-        F.col(f"{status.CUSTOMER_LABEL}_a").alias("cust_status_after"),
-        F.col(f"{status.FINAL_LABEL}_b").alias("custprod_status_before"),
-        F.col(f"{status.FINAL_LABEL}_a").alias("custprod_status_after"))
-
-
 def late_data_restatements(spark: SparkSession, tables_dir: str,
                            cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
     """Tagged rows that change once lines loaded at or after ``cutoff``
-    (late lines and later loads) arrive."""
-    ledger = read_ledger_table(spark, tables_dir)
-    early = ledger.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    return restatements(tagged_rows(spark, tables_dir, early),
-                        tagged_rows(spark, tables_dir, ledger))
+    (late lines and later loads) arrive. Both states of the totals come from one
+    pass over the ledger."""
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return status.restated(tot.annual_totals_around(ledger_arr_rows(spark, tables_dir), early))
 
 
 # ---------------------------------------------------------------------------

@@ -7,12 +7,13 @@ reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from arrflow.functions.dates import DAY_FIRST, date_problem, parse_day_first
-from arrflow.functions.money import MONEY, exact_money, out_of_range, value_problem
+from arrflow.functions.money import (MONEY, TOTAL, exact_money, out_of_range,
+                                     value_problem)
 
 KEY_COLUMNS = ["customer", "product", "metric"]
 
@@ -49,10 +50,12 @@ def filter_year_range(ledger: DataFrame, start_year: int = 2018,
     The bound is on the date itself (not on ``year(date)``) so that on a
     stored date column it reaches the Parquet scan as a pushed filter.
     """
-    d = F.col(date_col)
-    return ledger.filter(
-        d.between(F.make_date(F.lit(start_year), F.lit(1), F.lit(1)),
-                  F.make_date(F.lit(end_year), F.lit(12), F.lit(31))))
+    return ledger.filter(_in_years(F.col(date_col), start_year, end_year))
+
+
+def _in_years(date: Column, start_year: int, end_year: int) -> Column:
+    return date.between(F.make_date(F.lit(start_year), F.lit(1), F.lit(1)),
+                        F.make_date(F.lit(end_year), F.lit(12), F.lit(31)))
 
 
 def clean_rows(ledger: DataFrame, start_year: int = 2018, end_year: int = 2023,
@@ -84,6 +87,30 @@ def quarantine(ledger: DataFrame, fmt: str = DAY_FIRST) -> DataFrame:
     return ledger.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def control_totals(ledger: DataFrame, start_year: int = 2018, end_year: int = 2023,
+                   fmt: str = DAY_FIRST) -> DataFrame:
+    """What became of the lines of each ``source_file``, in one pass.
+
+    Each line counts once, as the first that fits: ``rejected_lines``
+    (:func:`quarantine` lists them), ``outside_lines`` (dated outside the review
+    years), ``oversized_lines`` (too large for exact totals) or ``clean_lines``
+    (:func:`clean_rows` keeps them). ``clean_revenue`` sums the clean values of
+    metric exactly ``Revenue``.
+    """
+    rows = parse_dates(ledger, ("date",), fmt)
+    missing = F.col("date").isNull()
+    for key in KEY_COLUMNS:
+        missing = missing | F.col(key).isNull()
+    outcome = (F.when(missing, "rejected").when(~_in_years(F.col("date"), start_year, end_year), "outside")
+               .when(out_of_range("value"), "oversized").otherwise("clean"))
+    revenue = F.when((F.col("outcome") == "clean") & (F.col("metric") == "Revenue"), exact_money("value", MONEY))
+    counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_lines")
+              for name in ("rejected", "outside", "oversized", "clean")]
+    return rows.withColumn("outcome", outcome).groupBy("source_file").agg(
+        F.count("*").alias("lines"), *counts,
+        F.coalesce(F.sum(revenue), F.lit(0)).cast(TOTAL).alias("clean_revenue"))
+
+
 def unusable_values(ledger: DataFrame) -> DataFrame:
     """Ledger rows whose value counts as nothing or is too large for exact
     totals, unchanged, with the ``reason``."""

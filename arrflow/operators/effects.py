@@ -46,19 +46,35 @@ def revenue_volume_series(totals: DataFrame, period_col: str = "year"
                             _zero()).cast(TOTAL).alias("qty")))
 
 
-def align_revenue_volume(series: DataFrame, as_of: int,
-                         period_col: str = "year") -> DataFrame:
+def by_grain(monthly: DataFrame, as_of: int | None) -> DataFrame:
+    """Monthly, quarterly and yearly series from the monthly one.
+
+    ``monthly`` has ``customer, product, period_index, rev, qty``. Each month adds
+    to its own, its quarter's and its year's row; ``grain`` names which, and
+    ``as_of`` becomes the latest period of that grain.
+    """
+    month, last = F.col("period_index"), F.lit(as_of).cast("int")
+    sets = F.array(*[F.struct(F.lit(name).alias("grain"), F.floor(month / months).cast("int").alias("period_index"),
+                              F.floor(last / months).cast("int").alias("as_of"))
+                     for name, months in (("MONTHLY", 1), ("QUARTERLY", 3), ("YEARLY", 12))])
+    return (monthly.select("customer", "product", "rev", "qty", F.inline(sets))
+            .groupBy("customer", "product", "grain", "as_of", "period_index")
+            .agg(F.sum("rev").cast(TOTAL).alias("rev"), F.sum("qty").cast(TOTAL).alias("qty")))
+
+
+def align_revenue_volume(series: DataFrame, as_of: int | Column,
+                         period_col: str = "year",
+                         keys: tuple[str, ...] = ("customer", "product")) -> DataFrame:
     """Pair each period's ``rev``/``qty`` with the calendar period before.
 
     Emits every observed period up to ``as_of`` and the period right after
     each one when that period is missing, with ``rev0, qty0, rev1, qty1``.
     Like ARR alignment, it is a window over each key's own periods.
     """
-    keys = ["customer", "product"]
     p = F.col(period_col)
     w = Window.partitionBy(*keys).orderBy(period_col)
     extra = [c for c in series.columns
-             if c not in ("customer", "product", period_col, "rev", "qty")]
+             if c not in (*keys, period_col, "rev", "qty")]
     windowed = (series.filter(p <= F.lit(as_of))
                 .withColumns({"_prev_p": F.lag(period_col).over(w),
                               "_prev_rev": F.lag("rev").over(w),

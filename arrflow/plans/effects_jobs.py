@@ -53,6 +53,16 @@ def effect_rows(spark: SparkSession, tables_dir: str,
                       *EFFECT_COLUMNS, parts[part].alias(part))
 
 
+def unit_price_effects_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and volume per customer, product and period beside the period
+    before, by year, quarter and month, from one pass over the ledger."""
+    totals, as_of = by_customer_table(totals_of(spark, tables_dir, Grain.MONTH), "period_index",
+                                      F.col("metric").isin("Revenue", "Volume"))
+    series = effects.by_grain(effects.revenue_volume_series(totals, "period_index"), as_of)
+    aligned = effects.align_revenue_volume(series, F.col("as_of"), "period_index", ("customer", "product", "grain"))
+    return aligned.select("grain", "customer", "product", "period_index", "rev0", "qty0", "rev1", "qty1")
+
+
 def price_volume_mix(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Write the quarantine table and the yearly effects table (partitioned
@@ -204,3 +214,8 @@ REVENUE_EFFECTS_BRIDGE_SQL = f"""WITH {effects_ctes()}
          ("New", "relative", "new"), ("Lost", "relative", "lost"),
          ("Other", "relative", "other"), ("Closing", "total", "rev1")],
         start=1))
+
+UNIT_PRICE_EFFECTS_BASE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (WITH {effects_ctes(grain)} SELECT '{name}' AS grain, customer, product, "
+    f"CAST(period AS INTEGER) AS period_index, rev0, qty0, rev1, qty1 FROM aligned)"
+    for name, grain in (("YEARLY", Grain.YEAR), ("QUARTERLY", Grain.QUARTER), ("MONTHLY", Grain.MONTH)))

@@ -52,6 +52,12 @@ def ledger_quarantine(spark: SparkSession, tables_dir: str,
     return spark.read.schema(rejected.schema).parquet(out)
 
 
+def upload_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each uploaded file, how many lines came in, were rejected, lie outside
+    the review years or were used, and the revenue that reached the results."""
+    return cleaning.control_totals(read_ledger_table(spark, tables_dir), START_YEAR, END_YEAR)
+
+
 def unusable_ledger_values(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Write the lines whose value counts as nothing or is too large for exact
@@ -174,3 +180,18 @@ SELECT CAST(strptime(date, '%d/%m/%Y') AS DATE) AS date,
        CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month
 FROM month_calendar
 WHERE NOT (date IS NULL AND year IS NULL AND month IS NULL)"""
+
+UPLOAD_CONTROL_TOTALS_SQL = f"""WITH {clean_ctes()},
+every AS (SELECT source_file, COUNT(*) AS lines FROM ledger GROUP BY ALL),
+usable AS (
+  SELECT source_file, COUNT(*) AS dated,
+         COUNT(*) FILTER (WHERE date NOT BETWEEN DATE '2018-01-01' AND DATE '2023-12-31') AS outside_lines
+  FROM parsed WHERE date IS NOT NULL AND customer IS NOT NULL AND product IS NOT NULL AND metric IS NOT NULL
+  GROUP BY ALL),
+kept AS (
+  SELECT source_file, COUNT(*) AS clean_lines, SUM(value) FILTER (WHERE metric = 'Revenue') AS revenue
+  FROM clean GROUP BY ALL)
+SELECT source_file, lines, lines - COALESCE(dated, 0) AS rejected_lines, COALESCE(outside_lines, 0) AS outside_lines,
+       COALESCE(dated, 0) - COALESCE(outside_lines, 0) - COALESCE(clean_lines, 0) AS oversized_lines,
+       COALESCE(clean_lines, 0) AS clean_lines, COALESCE(revenue, 0) AS clean_revenue
+FROM every LEFT JOIN usable USING (source_file) LEFT JOIN kept USING (source_file)"""

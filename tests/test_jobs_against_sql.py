@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from arrflow.plans import (calendar_jobs, effects_jobs, ledger_jobs,
-                           status_jobs, totals_jobs)
+from arrflow.plans import (calendar_jobs, effects_jobs, history_jobs,
+                           ledger_jobs, status_jobs, totals_jobs)
 from tests.sqlcheck import assert_same_rows, connect
 
 JOBS = [
@@ -66,6 +66,10 @@ JOBS = [
     (effects_jobs.monthly_price_volume_mix, effects_jobs.MONTHLY_PRICE_VOLUME_MIX_SQL),
     (effects_jobs.revenue_effects_bridge, effects_jobs.REVENUE_EFFECTS_BRIDGE_SQL),
     (effects_jobs.customer_revenue_effects, effects_jobs.CUSTOMER_REVENUE_EFFECTS_SQL),
+    (effects_jobs.unit_price_effects_base, effects_jobs.UNIT_PRICE_EFFECTS_BASE_SQL),
+    (ledger_jobs.upload_control_totals, ledger_jobs.UPLOAD_CONTROL_TOTALS_SQL),
+    (history_jobs.billing_gaps, history_jobs.BILLING_GAPS_SQL),
+    (history_jobs.arr_cohorts, history_jobs.ARR_COHORTS_SQL),
 ]
 
 
@@ -77,7 +81,8 @@ ODD_JOBS = {"clean_ledger", "ledger_quarantine", "duplicate_ledger_lines",
             "unit_price", "final_status_rules", "revenue_status",
             "revenue_status_calendar", "label_mode_differences", "arr_retention", "arr_bridge",
             "arr_bridge_by_family", "waterfall_steps", "price_volume_mix",
-            "price_volume_mix_by_unit", "late_data_restatements"}
+            "price_volume_mix_by_unit", "late_data_restatements",
+            "unit_price_effects_base", "upload_control_totals", "billing_gaps", "arr_cohorts"}
 
 
 def _folder(data_dir: str, name: str) -> str:

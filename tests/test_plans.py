@@ -55,3 +55,8 @@ def test_labels_read_the_ledger_once(spark, tables, job):
 def test_both_label_modes_share_their_totals(spark, tables):
     plan = plan_of(calendar_jobs.label_mode_differences(spark, tables))
     assert plan.count("FileScan") == plan.count("Bucketed: true") == 2 and "ledger.parquet" not in plan
+
+
+def test_three_grains_share_one_scan(spark, tables):
+    plan = plan_of(effects_jobs.unit_price_effects_base(spark, tables))
+    assert plan.count("FileScan") == 1 and "Bucketed: true" in plan and "Exchange" not in plan

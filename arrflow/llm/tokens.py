@@ -15,9 +15,8 @@ import json
 import os
 import pickle
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +45,32 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Ragged:
+    """Rows of different lengths, one after another in a flat array."""
+
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
+        self.flat, self.sizes = flat, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def of(cls, rows: list[bytes]) -> Ragged:
+        return cls(np.frombuffer(b"".join(rows), np.uint8), np.fromiter(map(len, rows), np.int64, len(rows)))
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        """The values of these rows, in this order."""
+        sizes = self.sizes[rows]
+        shift = self.starts[rows] - (np.cumsum(sizes) - sizes)
+        return self.flat[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+
+
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary, as the ``tokenizers`` library stores it."""
 
@@ -60,6 +85,8 @@ class Vocabulary:
         self.pieces = {i: bytes(letters[c] for c in piece)
                        for piece, i in read["model"]["vocab"].items() if piece not in self.marks}
         self.pieces |= {i: mark.encode() for mark, i in self.marks.items()}
+        pieces = [self.pieces.get(i, b"") for i in range(max(self.pieces) + 1)]
+        self.letters = Ragged.of(pieces)
         self.cut = regex.compile("(" + "|".join(
             regex.escape(m) for m in sorted(self.marks, key=len, reverse=True)) + ")") if self.marks else None
 
@@ -70,12 +97,20 @@ class Vocabulary:
         return [word for part in self.cut.split(text)
                 for word in ([part] if part in self.marks else WORD.findall(part))]
 
-    def encode(self, words: list[str]) -> Iterator[list[int]]:
-        """The ids of each word. A task has one core, so it uses one thread."""
+    @functools.cached_property
+    def encoder(self) -> Tokenizer:
+        """A task has one core, so it uses one thread."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(self.definition)
-        for some in batched(words, 50_000):
-            yield from (e.ids for e in encoder.encode_batch_fast(some, add_special_tokens=False))
+        return Tokenizer.from_str(self.definition)
+
+    def encode(self, words: list[str]) -> Ragged:
+        """The ids of each word, in batches, as encodings take far more room than ids."""
+        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        for some in batched(words, 2_000):
+            found = [e.ids for e in self.encoder.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        return Ragged(np.concatenate(ids), np.concatenate(sizes))
 
 
 @functools.cache
@@ -99,40 +134,45 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     teams = Teams(docs.select("doc_id", "text"))
     shards = teams.shards
 
-    def split(texts: pa.ChunkedArray) -> tuple[list[list[str]], dict[int, list[str]]]:
-        """The words of each text, and the distinct words of all by shard, in order."""
-        cut = _vocabulary(shared.value).words
-        words = [cut(text.as_py() or "") for text in texts]
-        seen = set().union(*words)
-        parts = defaultdict(list)
-        for word in sorted(seen):
-            parts[zlib.crc32(word.encode()) % shards].append(word)
-        return words, parts
+    def numbered(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[str], np.ndarray]:
+        """The number of each word of each text, the distinct words by number, and
+        the shard of each of these."""
+        cut, numbers, places = _vocabulary(shared.value).words, Numbers(), []
+        for text in texts:
+            words = cut(text.as_py() or "")
+            places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+        shard_of = np.fromiter((zlib.crc32(w.encode()) % shards for w in numbers), np.int64, len(numbers))
+        return places, list(numbers), shard_of
 
     def questions(rows: pa.Table, _: Known) -> Iterator[tuple[int, bytes]]:
-        for shard, words in split(rows["text"])[1].items():
-            yield shard, pickle.dumps(words)
+        _, words, shard_of = numbered(rows["text"])
+        for shard in np.unique(shard_of).tolist():
+            yield shard, pickle.dumps([words[i] for i in np.flatnonzero(shard_of == shard)])
 
     def reply(asked: list[bytes]) -> Iterator[bytes]:
-        asked = [pickle.loads(a) for a in asked]
-        table = list(set().union(*asked))
-        ids = dict(zip(table, _vocabulary(shared.value).encode(table)))
-        for words in asked:
-            sizes = np.fromiter((len(ids[w]) for w in words), np.uint32, len(words))
-            flat = np.fromiter((i for w in words for i in ids[w]), np.uint32, int(sizes.sum()))
-            yield pickle.dumps((pack(sizes), pack(flat)))
+        numbers = Numbers()
+        places = [np.fromiter(map(numbers.__getitem__, pickle.loads(words)), np.uint32) for words in asked]
+        ids = _vocabulary(shared.value).encode(list(numbers))
+        for own in places:
+            yield pickle.dumps((pack(ids.sizes[own].astype(np.uint32)), pack(ids.take(own))))
 
     def result(rows: pa.Table, known: Known) -> pa.Table:
-        pieces, ids_of, piece_of = _vocabulary(shared.value).pieces, {}, {}
-        texts, parts = split(rows["text"])
-        for shard, words in parts.items():
-            sizes, flat = (unpack(part, np.uint32) for part in pickle.loads(known[shard]))
-            ends, raw = np.cumsum(sizes.astype(np.int64)).tolist(), flat.tobytes()
-            joined = [pieces[i] for i in flat.tolist()]
-            for word, a, b in zip(words, [0, *ends], ends):
-                ids_of[word], piece_of[word] = raw[4 * a:4 * b], b"".join(joined[a:b])
-        ids = [b"".join([ids_of[w] for w in words]) for words in texts]
-        decoded = [b"".join([piece_of[w] for w in words]).decode(errors="replace") for words in texts]
+        places, words, shard_of = numbered(rows["text"])
+        order, sizes, flat = [], [], []
+        for shard, answer in known.items():
+            order.append(np.flatnonzero(shard_of == shard))
+            own, ids = (unpack(part, np.uint32) for part in pickle.loads(answer))
+            sizes.append(own.astype(np.int64))
+            flat.append(ids)
+        place_of = np.empty(len(words), np.int64)
+        if words:
+            place_of[np.concatenate(order)] = np.arange(len(words))
+            answers, letters = Ragged(np.concatenate(flat), np.concatenate(sizes)), _vocabulary(shared.value).letters
+        ids, decoded = [], []
+        for text in places:
+            own = answers.take(place_of[text]) if len(text) else np.empty(0, np.uint32)
+            ids.append(own.tobytes())
+            decoded.append(letters.take(own).tobytes().decode(errors="replace") if len(own) else "")
         return pa.table({"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.binary()),
                          "decoded": pa.array(decoded, pa.string())})
 

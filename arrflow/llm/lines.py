@@ -24,13 +24,14 @@ EDITS = 2
 #: Shorter lines (characters) repeat only if they are equal.
 LEAST_LENGTH = 20
 
-#: Letters whose counts rule out most candidates before they leave the join.
-COUNTED = "etanirsd"
+#: Letters whose counts rule out most candidates before they leave the join, as
+#: many in each part as one number holds.
+COUNTED = ("etanirsd", "olhcumfp", "gwybvkxj")
 
 
 def plain_lines(text: str) -> Column:
     """The lines of a text in lower case with single spaces, as they are compared."""
-    return F.split(F.lower(F.regexp_replace(text, r"[^\S\n]+", " ")), "\n")
+    return F.split(F.lower(F.regexp_replace(text, r"[^\S\n]{2,}|[^\S\n ]", " ")), "\n")
 
 
 def _segment(length: Column, k: int, segments: int) -> tuple[Column, Column]:
@@ -51,7 +52,8 @@ def segment_keys(edits: int) -> Column:
 
 
 def substring_keys(edits: int) -> Column:
-    """The keys by which a line finds near-equal lines that are not longer.
+    """The keys by which a line finds near-equal lines that are not longer, but
+    for those that it is indexed by itself.
 
     A segment moves by the edits before it and, seen from the end of the line,
     by those after it; only places that both allow are looked up.
@@ -62,64 +64,81 @@ def substring_keys(edits: int) -> Column:
         for k in range(edits + 1):
             start, size = _segment(length, k, edits + 1)
             for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
-                keys.append(_key(length, k, line.substr(start + move, size)))
+                if shorter or move:
+                    keys.append(_key(length, k, line.substr(start + move, size)))
     return F.array(*keys)
 
 
 def _letters() -> Column:
     """Counts of some letters, 8 bits each."""
-    counts = [F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))) for c in COUNTED]
-    return reduce(lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(n), counts, F.lit(0).cast("long"))
+    def packed(letters: str) -> Column:
+        counts = [F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))) for c in letters]
+        return reduce(lambda number, n: F.shiftleft(number, 8).bitwiseOR(n), counts, F.lit(0).cast("long"))
+    return F.struct(*(packed(letters).alias(letters) for letters in COUNTED))
 
 
 def _apart(a: str, b: str) -> Column:
     """By how much the counted letters differ; an edit changes it by 2 at most."""
-    def count(packed: str, k: int) -> Column:
-        return F.shiftright(packed, 8 * k).bitwiseAND(F.lit(127))
-    return reduce(Column.__add__, (F.abs(count(a, k) - count(b, k)) for k in range(len(COUNTED))))
+    def count(line: str, letters: str, k: int) -> Column:
+        return F.shiftright(F.col(f"{line}.{letters}"), 8 * k).bitwiseAND(F.lit(127))
+    return reduce(Column.__add__, (F.abs(count(a, letters, k) - count(b, letters, k))
+                                   for letters in COUNTED for k in range(len(letters))))
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """The larger ids of the pairs ``a``, ``b`` whose lines are near-equal."""
     texts = [lines.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab"]
     near = F.levenshtein("line_a", "line_b", edits) >= 0
-    return (pairs.distinct().join(texts[0], "a").join(texts[1], "b").where(near)
-            .select(F.greatest("a", "b").alias("id")).distinct())
+    return pairs.distinct().join(texts[0], "a").join(texts[1], "b").where(near).select(F.col("b").alias("id")).distinct()
+
+
+def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``key``, ``id`` and ``indexed`` of lines that meet another under a key.
+
+    Most keys belong to one line alone. All keys are shuffled once, with nothing
+    but the line's id, and what is left is saved.
+    """
+    keys = F.concat(segment_keys(edits), substring_keys(edits))
+    every = lines.select("id", F.posexplode(keys).alias("n", "key")).select(
+        "key", (F.col("id") + F.when(F.col("n") <= edits, 1).otherwise(0)).alias("sent"))
+    under = Window.partitionBy("key")
+    id = F.shiftleft(F.shiftright("sent", 1), 1)
+    return saved(every.withColumn("least", F.min("sent").over(under)).withColumn("most", F.max("sent").over(under))
+                 .where(F.shiftright("least", 1) < F.shiftright("most", 1))
+                 .select("key", id.alias("id"), (F.col("sent") != id).alias("indexed")), "keys")
 
 
 def near_equal_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """The ids of lines that have a near-equal line with a smaller id.
 
-    ``lines`` has distinct ``line`` texts with ``id``, ``length`` and the packed
-    counts of some ``letters``. Thousands of variants of a
-    line would form millions of pairs, though one suffices for each. So lines
-    first meet only the smallest id under each of their keys; those that this
-    leaves without a match then meet all others.
+    ``lines`` has distinct ``line`` texts with even numbers as ``id`` and
+    ``length``. Thousands of variants of a line would form millions of pairs,
+    though one suffices for each. So lines first meet only the smallest id under
+    each of their keys; those that this leaves without a match then meet all others.
     """
-    long = lines.where(F.col("length") >= least_length)
-    keys = long.select("id", "letters", F.explode(segment_keys(edits)).alias("key"), F.lit(True).alias("indexed")).union(
-        long.select("id", "letters", F.explode(substring_keys(edits)), F.lit(False)))
+    keys = _shared_keys(lines.where(F.col("length") >= least_length), edits)
+    lines = saved(lines.join(keys.select("id").distinct(), "id", "left_semi")
+                  .select("id", "line", _letters().alias("letters")), "lines")
+    keys = keys.join(lines.select("id", "letters"), "id")
     close = lambda a, b: _apart(a, b) <= 2 * edits
 
-    under = Window.partitionBy("key")
-    other = F.min(F.when(F.col("indexed"), F.struct("id", "letters"))).over(under).alias("first")
-    looking = F.min(F.when(~F.col("indexed"), F.struct("id", "letters"))).over(under).alias("last")
-    met = (keys.select("id", "letters", "indexed", other, looking)
-           .withColumn("head", F.when(F.col("indexed"), F.col("last")).otherwise(F.col("first")))
-           .select("id", "letters", F.col("head.id").alias("head"), F.col("head.letters").alias("head_letters"))
-           .where((F.col("head") < F.col("id")) & close("letters", "head_letters")))
-    done = saved(_confirmed(met.select(F.col("head").alias("a"), F.col("id").alias("b")), lines, edits), "lines")
-
-    # A pair has one line that is indexed and one that looks it up; either may
-    # have the larger id.
-    indexed = keys.where("indexed").select(F.col("id").alias("a"), F.col("letters").alias("la"), "key")
-    looking = keys.where("not indexed").select(F.col("id").alias("b"), F.col("letters").alias("lb"), "key")
-    matched = [done.select(F.col("id").alias(c), F.lit(True).alias(f"done_{c}")) for c in "ab"]
-    indexed, looking = indexed.join(matched[0], "a", "left"), looking.join(matched[1], "b", "left")
-    larger_done = F.when(F.col("a") > F.col("b"), F.col("done_a")).otherwise(F.col("done_b"))
-    rest = (indexed.join(looking, (indexed.key == looking.key) & (F.col("a") != F.col("b"))
-                         & larger_done.isNull() & close("la", "lb")).select("a", "b"))
-    return done.union(_confirmed(rest, lines, edits))
+    # Of two lines that meet, one at least is indexed by their key.
+    under, line = Window.partitionBy("key"), F.struct("id", "letters")
+    head = F.when(F.col("indexed"), F.min(line).over(under)).otherwise(F.min(F.when(F.col("indexed"), line)).over(under))
+    met = keys.withColumn("head", head).where((F.col("head.id") < F.col("id")) & close("letters", "head.letters"))
+    done = saved(_confirmed(saved(met.select(F.col("head.id").alias("a"), F.col("id").alias("b")), "pairs"), lines, edits), "lines")
+
+    open_keys = keys.join(done.withColumn("done", F.lit(True)), "id", "left")
+    smaller = keys.select("key", F.col("id").alias("a"), F.col("letters").alias("la"), F.col("indexed").alias("ia"))
+    larger = open_keys.where("done is null").select(
+        "key", F.col("id").alias("b"), F.col("letters").alias("lb"), F.col("indexed").alias("ib"))
+    rest = smaller.join(larger, "key").where((F.col("a") < F.col("b")) & (F.col("ia") | F.col("ib")) & close("la", "lb"))
+    return done.union(_confirmed(saved(rest.select("a", "b").distinct(), "pairs"), lines, edits))
+
+
+def line_id() -> Column:
+    """An even number for each line text."""
+    return F.shiftleft(F.shiftright(F.xxhash64("line"), 1), 1)
 
 
 def _place() -> Column:
@@ -132,9 +151,9 @@ def _placed(docs: DataFrame, edits: int, least_length: int) -> DataFrame:
     every = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(plain_lines("text")).alias("number", "line"))
              .withColumn("line", F.trim("line")).where("line <> ''"))
     distinct = saved(every.select("line").distinct()
-                     .select("line", F.xxhash64("line").alias("id"), F.length("line").alias("length"), _letters().alias("letters")), "lines")
+                     .select("line", line_id().alias("id"), F.length("line").alias("length")), "lines")
     near = saved(near_equal_lines(distinct, edits, least_length), "lines").withColumn("near", F.lit(True))
-    places = every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), F.xxhash64("line").alias("id"))
+    places = saved(every.select("doc_id", "text_hash", "number", F.length("line").alias("length"), line_id().alias("id")), "places")
     firsts = places.groupBy("id").agg(F.min(_place()).alias("first")).join(near, "id", "left")
     return places.join(firsts, "id").withColumn("near", F.col("near").isNotNull())
 

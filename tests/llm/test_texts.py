@@ -133,7 +133,7 @@ def test_repeated_lines(spark):
     texts = ["\n".join((b[:i] + "#" * (i % 4) + b[i + i % 3:]) for b in base) for i in range(1, 25)] + [None, "", "ab\n\nab"]
     every = [(d, n, line.strip().lower()) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
     distinct = spark.createDataFrame([(line,) for line in {e[2] for e in every}], "line string")
-    ids, seen, want = dict(map(tuple, distinct.select("line", F.xxhash64("line")).collect())), set(), defaultdict(list)
+    ids, seen, want = dict(map(tuple, distinct.select("line", lines.line_id()).collect())), set(), defaultdict(list)
     for doc, number, line in every:
         if line in seen or any(ids[o] < ids[line] and min(len(o), len(line)) >= 20 and distance(o, line) <= 2 for o in ids):
             want[doc].append(number)
@@ -145,6 +145,18 @@ def test_repeated_lines(spark):
     assert len(cut) == len(texts) and cut[24] is None and cut[26] == "ab\n"
 
 
+def test_lines_that_share_a_segment(spark):
+    # Invented log lines with one beginning: they meet under one key, and few are near-equal.
+    pick = np.random.default_rng(9)
+    texts = ["the machine stopped at " + "".join(map(chr, pick.integers(97, 123, 47))) for _ in range(1500)]
+    texts += [t[:60] + "#" + t[61:] for t in texts[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    distinct = docs.select(F.col("text").alias("line")).select("line", lines.line_id().alias("id"), F.length("line").alias("length"))
+    ids = dict(map(tuple, distinct.select("line", "id").collect()))
+    want = {max(ids[t], ids[c]) for t, c in zip(texts[:40], texts[1500:])}
+    assert {r.id for r in lines.near_equal_lines(distinct).collect()} == want
+
+
 def test_near_equal_lines_with_other_letters(spark):
     # Invented lines; two letters of one stand for others.
     texts = ["he walked alone in his garden at noon", "he walked alone in had garden at noon"]

@@ -93,7 +93,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
                 yield batch.set_column(2, "found", pa.array(found, batch.schema.field("found").type))
         return each
 
-    rows = docs.select("doc_id", "text", F.array().cast(FOUND).alias("found"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.array().cast(FOUND).alias("found"))
     for shared in passes:
         rows = rows.mapInArrow(scan(shared), rows.schema)
     return rows.mapInArrow(_summary, "doc_id long, n_words long, n_hit long, items array<string>, "

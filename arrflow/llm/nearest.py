@@ -134,7 +134,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     spark = vectors.sparkSession
     usable = (F.col("vec_id").isNotNull() & (F.size("vector") > 0)
               & ~F.exists("vector", lambda x: x.isNull()))
-    own = saved(vectors.where(F.coalesce(usable, F.lit(False))).groupBy("vec_id")
+    own = saved(vectors.where(F.coalesce(usable, F.lit(False))).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
                 .agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector")), "vectors")
     sample = own.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("length", "vector").toPandas()
     pivots = {n: _pivots(part.vector.tolist()) for n, part in sample.groupby("length")}

@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     that is null, empty or shorter than a window keeps its words. A repeated
     row counts as another document.
     """
-    teams = Teams(docs.select("doc_id", "text"))
+    teams = Teams(docs.select(F.col("doc_id").cast("long"), "text"))
     shards = teams.shards
 
     def questions(table: pa.Table, _: Known) -> Iterator[tuple[int, bytes]]:

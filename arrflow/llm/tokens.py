@@ -131,7 +131,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    teams = Teams(docs.select("doc_id", "text"))
+    teams = Teams(docs.select(F.col("doc_id").cast("long"), "text"))
     shards = teams.shards
 
     def numbered(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[str], np.ndarray]:

@@ -307,7 +307,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                 [batch["doc_id"], pa.array(scores), pa.array(restored, pa.list_(pa.string()))],
                 ["doc_id", "score", "restored"])
 
-    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, score double, restored array<string>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, score double, restored array<string>")
 
 
 def drop_toxic(docs: DataFrame, model: Model, least_score: float = 0.5) -> DataFrame:

@@ -115,7 +115,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame) ->
             yield batch.append_column("score", pa.array(scores))
 
     host, path = host_and_path()
-    parts = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = (pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
              .withColumn("rule", longest_rule(rules)))
     scored = parts.mapInArrow(score, "page_id long, host string, path string, rule string, score double")
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()),

@@ -26,6 +26,10 @@ SHINGLE = 5
 #: bands with a chance of (1 - 0.85**7)**32, 4 in a million; at 0.8, 5 in 10,000.
 BANDS, ROWS = 32, 7
 
+#: Bits of the filter that keeps texts without a possible partner from the
+#: shuffle: 16 MB, whatever the number of documents.
+FILTER_BITS = 1 << 27
+
 #: Shingles in a block of a family. A task compares two blocks.
 BLOCK_SHINGLES = 1 << 20
 
@@ -127,6 +131,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["text"]).append_column("shingles", pa.array(own, pa.binary()))
 
 
+def _probable(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among those of ``ids``, and few
+    others unless there are very many. A bitmap of hashed ids, which has the same
+    size for any number of them, is sent to all tasks in pieces."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bitmap = (ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("bucket"))
+            .where(F.getbit(byte, at % 8) == 1).select(*docs.columns))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """The component of each document: documents are linked if the shingles
     that both have are ``percent`` per cent of those that either has.
@@ -139,7 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     several texts, the one with the most shingles counts.
     """
     best = F.max_by(F.struct("n_shingles", "k0", "k1", "bands"), F.struct("n_shingles", "k0", "k1")).alias("s")
-    sketches = saved(docs.select("doc_id", "text").dropna(subset=["doc_id"])
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna(subset=["doc_id"])
+    sketches = saved(docs
                      .mapInArrow(_sketch, "doc_id long, n_shingles long, k0 long, k1 long, bands array<long>")
                      .groupBy("doc_id").agg(best).select("doc_id", "s.*"), "sketches")
     same = ["n_shingles", "k0", "k1"]
@@ -159,7 +177,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = families.join(sizes, "component").select(
         F.col("node").alias("doc_id"), "component", "blocks", "n_shingles", "k0", "k1", block.alias("block"))
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    members = saved(members, "members")
+    texts = _probable(docs, members).join(members, "doc_id")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     low, high = F.least("block", "other"), F.greatest("block", "other")
     tiles = (texts.mapInArrow(_sets, "doc_id long, component long, blocks int, n_shingles long, k0 long, "

@@ -101,6 +101,13 @@ def test_near_duplicate_groups(docs):
     assert sorted(r.doc_id for r in stay.collect()) == sorted(d for d in sets if group[d] == d)
 
 
+def test_filter_of_ids(spark):
+    ids = spark.range(0, 300_000, 3).toDF("doc_id")
+    kept = near_duplicates._probable(spark.range(300_000).toDF("doc_id"), ids)
+    assert ids.join(kept, "doc_id", "left_anti").isEmpty()
+    assert kept.count() < 101_000
+
+
 def test_contamination(spark, docs):
     items = [(1, documents()[9][1]), (2, "sun moon river"), (3, None), (4, ""), (None, "sun"), (5, documents()[4][1])]
     pattern, windows = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", defaultdict(set)

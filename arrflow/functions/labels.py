@@ -85,10 +85,12 @@ def calendar_customer_movement(value: Column, prior: Column,
 
 
 def calendar_product_movement(value: Column, prior: Column,
-                              product: Column) -> Column:
-    """Customer-product label against the calendar period before."""
+                              product: Column | None = None) -> Column:
+    """Customer-product label against the calendar period before. Without a
+    ``product`` no name is taken for credit notes."""
     v, p = value, prior
-    return (F.when(is_credit_note_product(product), F.lit(CREDIT_NOTES))
+    named = F.lit(False) if product is None else is_credit_note_product(product)
+    return (F.when(named, F.lit(CREDIT_NOTES))
             .when((v < 0) | (p < 0), F.lit(CREDIT_NOTES))
             .when((v > 0) & (p == 0), F.lit(NEW))
             .when((v == 0) & (p > 0), F.lit(LOST))

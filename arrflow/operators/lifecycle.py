@@ -90,24 +90,38 @@ def tag_calendar(product_aligned: DataFrame, period_col: str = "year"
     window here shuffles. Output: ``customer, product, period, prior_value,
     value, delta, customer_status, status``.
     """
+    rows = with_customer_status(product_lifecycle(product_aligned), period_col)
+    return rows.select(
+        "customer", "product", period_col, "prior_value", "value", "delta",
+        "customer_status",
+        final_label(F.col("customer_status"), F.col("status"),
+                    credit_note_customers=True).alias("status"))
+
+
+def with_customer_status(rows: DataFrame, period_col: str = "year") -> DataFrame:
+    """Add the customer's calendar-mode label to aligned rows of its parts
+    (products or families), from their sums per period."""
     per_period = Window.partitionBy("customer", period_col)
     whole = Window.partitionBy("customer")
-    rows = product_lifecycle(product_aligned)
     cust_v = F.sum("value").over(per_period)
     cust_p = F.sum("prior_value").over(per_period)
-    rows = rows.withColumns({"_cv": cust_v, "_cp": cust_p})
+    summed = rows.withColumns({"_cv": cust_v, "_cp": cust_p})
     active = F.when(F.col("_cv") > 0, F.col(period_col))
-    rows = rows.withColumns({"_first": F.min(active).over(whole),
-                             "_last": F.max(active).over(whole)})
-    cust_label = calendar_customer_movement(
+    summed = summed.withColumns({"_first": F.min(active).over(whole),
+                                 "_last": F.max(active).over(whole)})
+    return summed.withColumn("customer_status", calendar_customer_movement(
         F.col("_cv"), F.col("_cp"), F.col("_first"), F.col("_last"),
-        F.col(period_col))
-    rows = rows.withColumn("customer_status", cust_label)
-    return rows.select(
-        "customer", "product", period_col, "prior_value", "value", "delta",
-        "customer_status",
-        final_label(F.col("customer_status"), F.col("status"),
-                    credit_note_customers=True).alias("status"))
+        F.col(period_col))).select(*rows.columns, "customer_status")
+
+
+def tag_families(family_aligned: DataFrame, period_col: str = "year") -> DataFrame:
+    """Calendar-mode labels for aligned ARR per customer and product family. A
+    family counts as a whole, so products swapped inside it are no cross-sell."""
+    rows = with_delta(family_aligned).withColumn(
+        "family_status", calendar_product_movement(F.col("value"), F.col("prior_value")))
+    return with_customer_status(rows, period_col).select(
+        "customer", "family", period_col, "prior_value", "value", "delta", "customer_status", "family_status",
+        final_label(F.col("customer_status"), F.col("family_status"), credit_note_customers=True).alias("status"))
 
 
 def arr_retention(customer_rows: DataFrame, period_col: str = "year"

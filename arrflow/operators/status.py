@@ -109,22 +109,23 @@ def tag_observed(totals: DataFrame, period_cols: list[str] | None = None,
     return with_final_label(with_observed_labels(totals.repartition("customer"), period_cols, order_col))
 
 
-def restated(totals: DataFrame) -> DataFrame:
+def restated(totals: DataFrame, states: tuple[str, str] = ("before", "after")) -> DataFrame:
     """Keys whose value or labels differ between two states of annual totals.
 
-    ``totals`` has the key columns with ``value_before`` and ``value_after``, NULL
-    where a state lacks the key; its labels are then NULL too. NULL equals NULL.
+    ``totals`` has the key columns with a value for each of the ``states``
+    (``value_before`` and ``value_after``), NULL where a state lacks the key; its
+    labels are then NULL too. NULL equals NULL.
     """
-    rows = totals.repartition("customer")
-    for suffix in ("_before", "_after"):
+    rows, suffixes = totals.repartition("customer"), [f"_{state}" for state in states]
+    for suffix in suffixes:
         rows = with_final_label(with_observed_labels(rows, value=f"value{suffix}", suffix=suffix), suffix)
         present = F.col(f"value{suffix}").isNotNull()
         rows = rows.withColumn(FINAL_LABEL + suffix, F.when(present, F.col(FINAL_LABEL + suffix)))
     names = {"value": "value", CUSTOMER_LABEL: "cust_status", FINAL_LABEL: "custprod_status"}
-    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in names]
+    same = [F.col(c + suffixes[0]).eqNullSafe(F.col(c + suffixes[1])) for c in names]
     return rows.where(~(same[0] & same[1] & same[2])).select(
         "metric", "customer", "product", "year",
-        *[F.col(c + suffix).alias(name + suffix) for c, name in names.items() for suffix in ("_before", "_after")])
+        *[F.col(c + suffix).alias(name + suffix) for c, name in names.items() for suffix in suffixes])
 
 
 def status_summary(tagged: DataFrame, period_cols: list[str] | None = None

@@ -149,6 +149,18 @@ def arr_bridge_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bridge.movement_bridge(rows, ["year", "family"])
 
 
+def customer_family_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-mode labels per customer and product family: a sale into another
+    family is told from a swap of products inside one. Products that the catalog
+    lacks form one family without a name."""
+    basis = CalendarBasis(spark, tables_dir)
+    catalog = spark.read.parquet(table_path(tables_dir, "product_catalog"))
+    families = basis.totals.join(catalog.select("product", "family"), "product", "left")
+    keys = ["customer", "family"]
+    return lifecycle.tag_families(lifecycle.align_periods(
+        tot.arr_series(families, keys, ["year"]), keys, basis.as_of))
+
+
 def quarterly_arr_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly bridge in chart-axis form (initial, quarters, totals)."""
     basis = CalendarBasis(spark, tables_dir, Grain.QUARTER)
@@ -414,3 +426,18 @@ SELECT period AS year, COUNT(*) AS customers_opening,
        ROUND(CAST(SUM(LEAST(GREATEST(value, 0), prior_value)) AS DOUBLE)
              / CAST(SUM(prior_value) AS DOUBLE), 6) AS gross_retention
 FROM clife WHERE prior_value > 0 GROUP BY period"""
+
+CUSTOMER_FAMILY_STATUS_SQL = f"""WITH {calendar_ctes()},
+families AS (
+  SELECT a.customer, c.family, a.period, SUM(a.value) AS value
+  FROM arr_totals a LEFT JOIN product_catalog c USING (product) GROUP BY ALL),
+steps AS (
+  SELECT customer, family, period, CAST(SUM(prior_value) AS DECIMAL(38,2)) AS prior_value,
+         CAST(SUM(value) AS DECIMAL(38,2)) AS value
+  FROM (SELECT customer, family, period, 0 AS prior_value, value FROM families
+        UNION ALL SELECT customer, family, period + 1, value, 0 FROM families)
+  WHERE period <= (SELECT y FROM as_of) GROUP BY ALL),
+labelled AS (SELECT *, {calendar_product_label_sql("value", "prior_value", "NULL")} AS family_status FROM steps)
+SELECT customer, family, period AS year, l.prior_value, l.value, CAST(l.value - l.prior_value AS DECIMAL(38,2)) AS delta,
+       customer_status, family_status, {final_label_sql("customer_status", "family_status", True)} AS status
+FROM labelled l JOIN clife USING (customer, period)"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrflow.functions.periods import Grain
-from arrflow.operators import cleaning, status
+from arrflow.operators import cleaning, status, uploads
 from arrflow.operators import totals as tot
 from arrflow.plans.common import (END_YEAR, START_YEAR, clean_ctes,
                                   final_label_sql, ledger_arr_rows,
@@ -147,6 +147,14 @@ def late_data_restatements(spark: SparkSession, tables_dir: str,
     return status.restated(tot.annual_totals_around(ledger_arr_rows(spark, tables_dir), early))
 
 
+def duplicate_line_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged rows that are wrong because ledger lines were loaded more than once.
+    Copies are counted while the ledger is read, so both states come from one pass."""
+    lines = uploads.with_copies(read_ledger_table(spark, tables_dir))
+    totals = uploads.annual_totals_once(ledger_arr_rows(spark, tables_dir, ledger=lines))
+    return status.restated(totals, ("all", "once"))
+
+
 # ---------------------------------------------------------------------------
 # The same results as DuckDB SQL: the direct form with LAG and left joins.
 
@@ -291,3 +299,15 @@ FROM before_t b FULL OUTER JOIN after_t a
 WHERE b.value IS DISTINCT FROM a.value
    OR b.cust_status_annual IS DISTINCT FROM a.cust_status_annual
    OR b.custprod_status_annual IS DISTINCT FROM a.custprod_status_annual"""
+
+# The tagged table of all lines against that of the distinct ones; both have the same keys.
+DUPLICATE_LINE_EFFECTS_SQL = f"""
+WITH every AS ({REVENUE_STATUS_SQL}),
+     once AS ({REVENUE_STATUS_SQL.replace("FROM ledger", "FROM (SELECT DISTINCT * FROM ledger)", 1)})
+SELECT metric, customer, product, year, e.value AS value_all, o.value AS value_once,
+       e.cust_status_annual AS cust_status_all, o.cust_status_annual AS cust_status_once,
+       e.custprod_status_annual AS custprod_status_all, o.custprod_status_annual AS custprod_status_once
+FROM every e JOIN once o USING (metric, customer, product, year)
+WHERE e.value IS DISTINCT FROM o.value
+   OR e.cust_status_annual IS DISTINCT FROM o.cust_status_annual
+   OR e.custprod_status_annual IS DISTINCT FROM o.custprod_status_annual"""

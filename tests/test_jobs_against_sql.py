@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from arrflow.plans import (calendar_jobs, effects_jobs, history_jobs,
-                           ledger_jobs, status_jobs, totals_jobs)
+from arrflow.plans import (calendar_jobs, dashboard_jobs, effects_jobs,
+                           history_jobs, ledger_jobs, review_jobs,
+                           status_jobs, totals_jobs)
 from tests.sqlcheck import assert_same_rows, connect
 
 JOBS = [
@@ -70,6 +71,12 @@ JOBS = [
     (ledger_jobs.upload_control_totals, ledger_jobs.UPLOAD_CONTROL_TOTALS_SQL),
     (history_jobs.billing_gaps, history_jobs.BILLING_GAPS_SQL),
     (history_jobs.arr_cohorts, history_jobs.ARR_COHORTS_SQL),
+    (status_jobs.duplicate_line_effects, status_jobs.DUPLICATE_LINE_EFFECTS_SQL),
+    (calendar_jobs.customer_family_status, calendar_jobs.CUSTOMER_FAMILY_STATUS_SQL),
+    (review_jobs.revenue_completeness, review_jobs.REVENUE_COMPLETENESS_SQL),
+    (review_jobs.near_miss_spellings, review_jobs.NEAR_MISS_SPELLINGS_SQL),
+    (review_jobs.price_realisation, review_jobs.PRICE_REALISATION_SQL),
+    (dashboard_jobs.dashboard_refresh, dashboard_jobs.DASHBOARD_REFRESH_SQL),
 ]
 
 
@@ -82,7 +89,9 @@ ODD_JOBS = {"clean_ledger", "ledger_quarantine", "duplicate_ledger_lines",
             "revenue_status_calendar", "label_mode_differences", "arr_retention", "arr_bridge",
             "arr_bridge_by_family", "waterfall_steps", "price_volume_mix",
             "price_volume_mix_by_unit", "late_data_restatements",
-            "unit_price_effects_base", "upload_control_totals", "billing_gaps", "arr_cohorts"}
+            "unit_price_effects_base", "upload_control_totals", "billing_gaps", "arr_cohorts",
+            "duplicate_line_effects", "customer_family_status", "revenue_completeness", "near_miss_spellings",
+            "price_realisation", "dashboard_refresh"}
 
 
 def _folder(data_dir: str, name: str) -> str:

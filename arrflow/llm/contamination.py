@@ -25,11 +25,10 @@ from arrflow.session import table_path
 WIDTH = 13
 
 #: Windows in one automaton, about 100 MB in memory. A larger set of test items
-#: gets several automata, and each text passes one after another.
+#: gets several automata, and each text is split once and passes them all.
 AUTOMATON_WINDOWS = 100_000
 
 _SEPARATE = bytes(0x20 if b in W.PUNCTUATION else b for b in range(256))
-FOUND = "array<struct<word:int,size:int,item:string>>"
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -74,61 +73,56 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     text: ``first`` and the place after the last). A null or empty text has no
     words; an item without words or without an id is never found.
     """
-    spark, passes = docs.sparkSession, []
+    spark, automata = docs.sparkSession, []
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator()
     pairs = ((key, row[0]) for row in items for key in windows(normal_words(row[1]), width))
     for some in batched(pairs, automaton_windows):
         by_key = defaultdict(set)
         for key, item in some:
             by_key[key].add(item)
-        passes.append(spark.sparkContext.broadcast(Windows(by_key)))
-
-    def scan(shared):
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = []
-                for text, before in zip(batch["text"], batch["found"]):
-                    new = shared.value.find(normal_words(text.as_py()))
-                    found.append(before.as_py() + [{"word": w, "size": s, "item": i} for w, s, i in new])
-                yield batch.set_column(2, "found", pa.array(found, batch.schema.field("found").type))
-        return each
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.array().cast(FOUND).alias("found"))
-    for shared in passes:
-        rows = rows.mapInArrow(scan(shared), rows.schema)
-    return rows.mapInArrow(_summary, "doc_id long, n_words long, n_hit long, items array<string>, "
-                                     "spans array<struct<first:long,last:long>>")
-
-
-def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automata.append(spark.sparkContext.broadcast(Windows(by_key)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                words = normal_words(text.as_py())
+                found.append([hit for shared in automata for hit in shared.value.find(words)])
+            yield _summary(batch, found)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        search, "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<first:long,last:long>>")
+
+
+def _summary(batch: pa.RecordBatch, found: list[list[tuple[int, int, str]]]) -> pa.RecordBatch:
+    """The result rows of a batch from the first word, size and item of each window
+    found in its texts."""
     spans_type = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-    for batch in batches:
-        n_words, n_hit, items, spans = [], [], [], []
-        found = batch["found"].to_pylist()
-        for rows, texts in W.slices(batch["text"]):
-            words = W.split(texts.lower(), W.PUNCTUATION)
-            for i, own in enumerate(found[rows]):
-                first, n = words.bounds[i], int(words.bounds[i + 1] - words.bounds[i])
-                hit = np.zeros(n, bool)
-                for f in own:
-                    hit[f["word"]:f["word"] + f["size"]] = True
-                n_words.append(n)
-                n_hit.append(int(hit.sum()))
-                items.append(sorted({f["item"] for f in own}))
-                edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
-                if not len(edges):
-                    spans.append([])
-                    continue
-                raw = texts.data[texts.bounds[i]:texts.bounds[i + 1]]
-                place = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-                starts = words.starts[first + edges[:, 0]] - texts.bounds[i]
-                ends = words.ends[first + edges[:, 1] - 1] - texts.bounds[i]
-                spans.append([{"first": a, "last": b} for a, b in
-                              zip(place[starts].tolist(), place[ends].tolist())])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-             pa.array(items, pa.list_(pa.string())), pa.array(spans, spans_type)],
-            ["doc_id", "n_words", "n_hit", "items", "spans"])
+    n_words, n_hit, items, spans = [], [], [], []
+    for rows, texts in W.slices(batch["text"]):
+        words = W.split(texts.lower(), W.PUNCTUATION)
+        for i, own in enumerate(found[rows]):
+            first, n = words.bounds[i], int(words.bounds[i + 1] - words.bounds[i])
+            hit = np.zeros(n, bool)
+            for word, size, _ in own:
+                hit[word:word + size] = True
+            n_words.append(n)
+            n_hit.append(int(hit.sum()))
+            items.append(sorted({item for _, _, item in own}))
+            edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+            if not len(edges):
+                spans.append([])
+                continue
+            raw = texts.data[texts.bounds[i]:texts.bounds[i + 1]]
+            place = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+            starts = words.starts[first + edges[:, 0]] - texts.bounds[i]
+            ends = words.ends[first + edges[:, 1] - 1] - texts.bounds[i]
+            spans.append([{"first": a, "last": b} for a, b in
+                          zip(place[starts].tolist(), place[ends].tolist())])
+    return pa.RecordBatch.from_arrays(
+        [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
+         pa.array(items, pa.list_(pa.string())), pa.array(spans, spans_type)],
+        ["doc_id", "n_words", "n_hit", "items", "spans"])
 
 
 def contaminated() -> Column:

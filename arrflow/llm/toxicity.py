@@ -46,6 +46,10 @@ KEPT_FEATURES = 2_000
 #: times as frequent there as elsewhere. Rarer ones mostly stem from copies.
 LEAST_SHARE, LEAST_RATIO = 0.02, 8
 
+#: Bytes of text scored at a time. Hashing takes many times as much memory, which
+#: a worker process keeps for the stages that follow.
+SLICE_BYTES = 1 << 20
+
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a"):ord("z") + 1] = _LETTER[0x80:] = True
 _STANDS = np.zeros(256, bool)
@@ -62,7 +66,7 @@ def count_characters(docs: DataFrame) -> np.ndarray:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
-            for _, texts in W.slices(batch["text"]):
+            for _, texts in W.slices(batch["text"], SLICE_BYTES):
                 data = texts.lower().data
                 symbols = _SYMBOL[data[(data < 0x80) | (data >= 0xC0)]]
                 runs = np.concatenate([[EDGE] * 3, symbols, [EDGE]])

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,11 +95,13 @@ def find_seam(text: str, size: int) -> int | None:
     split from its start and from ``size``, if there is one.
 
     Places after white space don't count: its last word changes when the text
-    ends there.
+    ends there. Nor do places beside characters that are new in Unicode, which may
+    be letters here and other signs to the encoder.
     """
     own = {m.end() for m in WORD.finditer(text) if m.end() >= size}
     for place in (size, *(m.end() for m in WORD.finditer(text, size))):
-        if place in own and place <= len(text) - UNSURE and not text[place - 1].isspace():
+        if place in own and place <= len(text) - UNSURE and not text[place - 1].isspace() and not any(
+                unicodedata.category(c) == "Cn" for c in text[place - UNSURE:place + 1]):
             return place
     return None
 

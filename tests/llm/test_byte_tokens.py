@@ -59,6 +59,11 @@ def test_seams():
     assert find_seam("onetwothreefour", 5) is None
 
 
+def test_no_seam_beside_a_character_that_is_new_in_unicode():
+    """It may be a letter here and another sign, one word with what follows, to the encoder."""
+    assert find_seam("one \ua7ce!! two three", 5) == 11
+
+
 def test_other_columns_and_empty_table(spark, file):
     docs = spark.createDataFrame(documents(), SCHEMA)
     assert encode_bytes(docs.withColumnRenamed("team", "row"), file, 64, 8).count() == len(documents())

@@ -82,6 +82,16 @@ def test_tokens_go_there_and_back(docs):
     assert Counter((r.doc_id, bytes(r.ids), r.decoded) for r in got) == want
 
 
+def test_tokens_of_characters_that_are_new_in_unicode(spark):
+    """The library may not know them as letters yet."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(file)
+    texts = [f"a{c}b {c}1{c}! <|endoftext|>{c}'s" for c in "\u0558\u088f\u0c5c\u209d\ua7ce\U00010940\U000323b0é漢"]
+    got = tokens.encode_and_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), file)
+    assert {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in got.collect()} == {
+        i: (plain.encode(text, add_special_tokens=False).ids, text) for i, text in enumerate(texts)}
+
+
 def test_near_duplicate_groups(docs):
     sets = {}
     for doc, text, *_ in documents():

@@ -13,7 +13,7 @@ customer, so nothing shuffles again and the totals are read once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrflow.functions.labels import final_label, observed_movement
@@ -59,41 +59,52 @@ def final_status_pairs(attached: DataFrame) -> DataFrame:
                     final_label(c, k).alias("final_status"), "rows"))
 
 
+def by_customer(totals: DataFrame) -> DataFrame:
+    """The totals of each customer in one task.
+
+    There are as many tasks as the session has shuffle partitions. Left to choose,
+    Spark would merge them until a few tasks had to sort most of a large table.
+    """
+    return totals.repartition(int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer")
+
+
 def with_observed_labels(totals: DataFrame, period_cols: list[str] | None = None,
-                         order_col: str | None = None, value: str = "value",
-                         suffix: str = "") -> DataFrame:
+                         order_col: str | None = None, states: dict[str, str] | None = None) -> DataFrame:
     """Totals plus the customer and the customer-product label of each row.
 
     ``totals`` has ``metric, customer, product, <period_cols>`` and ``value`` and
-    is partitioned by customer. ``order_col`` orders periods (``year`` or
-    ``period_index``). A row whose ``value`` is NULL is taken as absent, and
-    ``suffix`` ends the names of the new columns, so that several states of the
-    same totals can be labelled side by side.
+    is partitioned by customer. ``order_col`` numbers the periods (``year`` or
+    ``period_index``). ``states`` names several values of the same totals, each with
+    the end of the names of its labels, to label them side by side. A row whose
+    value is NULL is taken as absent.
 
     Per row: the customer's ARR in the period and the customer-product's ARR
     in the period are conditional window sums (NULL when the period has no
     ARR row); the prior value is the last non-NULL ARR of an earlier period,
     which is the previous period present. After aggregation one customer holds at
     most metrics x products x periods rows, so even a very large account is small.
-    """
-    period_cols = period_cols or ["year"]
-    order_col = order_col or ("year" if period_cols == ["year"] else "period_index")
-    arr_value = F.when(is_arr_metric(), F.col(value))
 
-    def label(keys: list[str], product: Column | None = None) -> tuple[Column, Column, Column]:
-        now, prior = f"_now_{len(keys)}", f"_prior_{len(keys)}"
-        history = (Window.partitionBy(*keys).orderBy(order_col)
-                   .rangeBetween(Window.unboundedPreceding, -1))
-        return (F.sum(arr_value).over(Window.partitionBy(*keys, *period_cols)).alias(now),
-                F.last(now, ignorenulls=True).over(history).alias(prior),
-                F.when(F.col(now).isNotNull() & F.col(value).isNotNull(),
-                       observed_movement(F.col(now), F.col(prior), product)))
-
-    customer = label(["customer"])
-    product = label(["customer", "product"], F.col("product"))
-    return (totals.select("*", customer[0], product[0]).select("*", customer[1], product[1])
-            .select(*totals.columns, customer[2].alias(CUSTOMER_LABEL + suffix),
-                    product[2].alias(PRODUCT_LABEL_TEMP + suffix)))
+    All windows of a key follow each other and need its rows in the same order, so
+    the totals are sorted once for customers and once for their products.
+    """
+    order_col = order_col or ("year" if (period_cols or ["year"]) == ["year"] else "period_index")
+    states, rows, labels = states or {"value": ""}, totals, []
+    for keys, name, product in ((["customer"], CUSTOMER_LABEL, None),
+                                (["customer", "product"], PRODUCT_LABEL_TEMP, F.col("product"))):
+        period = Window.partitionBy(*keys, order_col)
+        history = Window.partitionBy(*keys).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+        now = {value: f"_now_{value}" for value in states}
+        rows = rows.select("*", *[F.sum(F.when(is_arr_metric(), F.col(value))).over(period).alias(now[value])
+                                  for value in states])
+        rows = rows.select("*", *[F.last(now[value], ignorenulls=True).over(history).alias(f"_prior_{value}")
+                                  for value in states])
+        found = [F.when(F.col(now[value]).isNotNull() & F.col(value).isNotNull(),
+                        observed_movement(F.col(now[value]), F.col(f"_prior_{value}"), product)).alias(name + suffix)
+                 for value, suffix in states.items()]
+        rows = rows.select(*totals.columns, *labels, *found)
+        labels += [name + suffix for suffix in states.values()]
+    return rows.select(*totals.columns, *[name + suffix for suffix in states.values()
+                                          for name in (CUSTOMER_LABEL, PRODUCT_LABEL_TEMP)])
 
 
 def with_final_label(labelled: DataFrame, suffix: str = "") -> DataFrame:
@@ -106,7 +117,7 @@ def with_final_label(labelled: DataFrame, suffix: str = "") -> DataFrame:
 def tag_observed(totals: DataFrame, period_cols: list[str] | None = None,
                  order_col: str | None = None) -> DataFrame:
     """Totals plus customer and final labels."""
-    return with_final_label(with_observed_labels(totals.repartition("customer"), period_cols, order_col))
+    return with_final_label(with_observed_labels(by_customer(totals), period_cols, order_col))
 
 
 def restated(totals: DataFrame, states: tuple[str, str] = ("before", "after")) -> DataFrame:
@@ -116,9 +127,10 @@ def restated(totals: DataFrame, states: tuple[str, str] = ("before", "after")) -
     (``value_before`` and ``value_after``), NULL where a state lacks the key; its
     labels are then NULL too. NULL equals NULL.
     """
-    rows, suffixes = totals.repartition("customer"), [f"_{state}" for state in states]
+    suffixes = [f"_{state}" for state in states]
+    rows = with_observed_labels(by_customer(totals), states={f"value{suffix}": suffix for suffix in suffixes})
     for suffix in suffixes:
-        rows = with_final_label(with_observed_labels(rows, value=f"value{suffix}", suffix=suffix), suffix)
+        rows = with_final_label(rows, suffix)
         present = F.col(f"value{suffix}").isNotNull()
         rows = rows.withColumn(FINAL_LABEL + suffix, F.when(present, F.col(FINAL_LABEL + suffix)))
     names = {"value": "value", CUSTOMER_LABEL: "cust_status", FINAL_LABEL: "custprod_status"}

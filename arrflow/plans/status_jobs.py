@@ -54,7 +54,7 @@ def product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status.with_observed_labels(totals_of(spark, tables_dir).repartition("customer"))
+    return status.with_observed_labels(status.by_customer(totals_of(spark, tables_dir)))
 
 
 def attach_customer_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,10 @@ def test_both_label_modes_share_their_totals(spark, tables):
 def test_three_grains_share_one_scan(spark, tables):
     plan = plan_of(effects_jobs.unit_price_effects_base(spark, tables))
     assert plan.count("FileScan") == 1 and "Bucketed: true" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    status_jobs.quarterly_revenue_status, status_jobs.monthly_revenue_status], ids=lambda j: j.__name__)
+def test_labels_sort_once_for_each_key_in_tasks_of_their_own(spark, tables, job):
+    plan = plan_of(job(spark, tables))
+    assert plan.count("Sort [") == 2 and plan.count("REPARTITION_BY_NUM") == 1

@@ -67,3 +67,8 @@ def test_three_grains_share_one_scan(spark, tables):
 def test_labels_sort_once_for_each_key_in_tasks_of_their_own(spark, tables, job):
     plan = plan_of(job(spark, tables))
     assert plan.count("Sort [") == 2 and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_both_states_of_the_totals_share_their_sorts(spark, tables):
+    plan = plan_of(status_jobs.late_data_restatements(spark, tables))
+    assert plan.count("Sort [") == 2 and plan.count("REPARTITION_BY_NUM") == 1

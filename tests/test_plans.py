@@ -8,7 +8,7 @@ import io
 import pytest
 
 from arrflow.functions.periods import Grain
-from arrflow.plans import calendar_jobs, effects_jobs, status_jobs
+from arrflow.plans import calendar_jobs, effects_jobs, history_jobs, status_jobs
 from tests.small_ledger import ledger_rows, write_tables
 
 
@@ -72,3 +72,7 @@ def test_labels_sort_once_for_each_key_in_tasks_of_their_own(spark, tables, job)
 def test_both_states_of_the_totals_share_their_sorts(spark, tables):
     plan = plan_of(status_jobs.late_data_restatements(spark, tables))
     assert plan.count("Sort [") == 2 and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_billing_gaps_are_found_in_tasks_of_their_own(spark, tables):
+    assert plan_of(history_jobs.billing_gaps(spark, tables)).count("REPARTITION_BY_NUM") == 1

@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrflow.functions.money import TOTAL
-from arrflow.streaming.buckets import BUCKET_ROWS, TOTAL_COLUMNS, TOTAL_KEYS, TOTALS_SCHEMA, BucketedTable
-from arrflow.streaming.refresh import running_totals
+from arrflow.streaming.buckets import BUCKET_ROWS, TOTAL_COLUMNS, TOTALS_SCHEMA, BucketedTable
+from arrflow.streaming.refresh import add_totals, running_totals
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -68,16 +67,6 @@ def initialise_totals(spark: SparkSession, table_dir: str, lines: DataFrame,
                  files.select("source_file").distinct())
 
 
-def add_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` totals into ``stored`` totals by key, adding values."""
-    s = stored.select(*TOTAL_KEYS, F.col("value").alias("stored_value"))
-    b = batch.select(*TOTAL_KEYS, F.col("value").alias("batch_value"))
-    joined = s.join(b, TOTAL_KEYS, "full_outer")
-    value = (F.coalesce(F.col("stored_value"), F.lit(0).cast(TOTAL))
-             + F.coalesce(F.col("batch_value"), F.lit(0).cast(TOTAL)))
-    return joined.select(*TOTAL_KEYS, value.cast(TOTAL).alias("value"))
-
-
 def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
                 start_year: int = 2018, end_year: int = 2023, bucket_rows: int = BUCKET_ROWS) -> int:
     """Fold raw ledger ``lines`` of one or more source files into the table

@@ -275,19 +275,22 @@ def fit(toxic: np.ndarray, found: list[list[int]], n: int, steps: int = 600) ->
     return weights[:n], float(weights[n])
 
 
-def _judge(column: pa.Array, model: Model) -> tuple[np.ndarray, list[list[str]]]:
-    """Score of each text, and the readings of words that may be disguised."""
-    reader, weights, wanted = Reader(model.cost), np.zeros(BUCKETS), np.zeros(BUCKETS, bool)
+def _judged(batches: Iterator[pa.RecordBatch], model: Model
+            ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[list[str]]]]:
+    """The rows of each slice of texts, the scores of the texts, and the readings
+    of words that may be disguised. Results leave slice by slice, so a worker never
+    holds those of a whole batch."""
+    weights, wanted = np.zeros(BUCKETS), np.zeros(BUCKETS, bool)
     weights[model.features], wanted[model.features] = model.weights, True
-    scores, restored = [np.empty(0)], []
-    for n, row, feature, read in reader.features(column, wanted):
-        total = model.bias + np.bincount(row, weights[feature], n)
-        scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-        words = [[] for _ in range(n)]
-        for text, word in read:
-            words[text].append(word)
-        restored += words
-    return np.concatenate(scores), restored
+    for batch in batches:
+        done = 0
+        for n, row, feature, read in Reader(model.cost).features(batch["text"], wanted):
+            total = model.bias + np.bincount(row, weights[feature], n)
+            restored = [[] for _ in range(n)]
+            for text, word in read:
+                restored[text].append(word)
+            yield batch.slice(done, n), 1 / (1 + np.exp(-np.clip(total, -30, 30))), restored
+            done += n
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -301,10 +304,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, restored = _judge(batch["text"], shared.value)
+        for rows, scores, restored in _judged(batches, shared.value):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores), pa.array(restored, pa.list_(pa.string()))],
+                [rows["doc_id"], pa.array(scores), pa.array(restored, pa.list_(pa.string()))],
                 ["doc_id", "score", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, score double, restored array<string>")
@@ -315,8 +317,8 @@ def drop_toxic(docs: DataFrame, model: Model, least_score: float = 0.5) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_judge(batch["text"], shared.value)[0] < least_score))
+        for rows, scores, _ in _judged(batches, shared.value):
+            yield rows.filter(pa.array(scores < least_score))
 
     return docs.mapInArrow(each, docs.schema)
 

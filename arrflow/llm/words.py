@@ -22,7 +22,7 @@ PUNCTUATION = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
 #: Texts are worked on in slices of about this many bytes, so that the
 #: temporary arrays of a task stay small whatever the batch holds.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTE_VALUES = np.random.default_rng(20_011).integers(1, 2**63, 256, np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -100,7 +100,10 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, T
     """The texts of a column in order, whole, in slices of about ``size`` bytes.
 
     A null is an empty text; a text longer than ``size`` is a slice of its own.
+    What earlier batches have left unused goes back to the system first, as a
+    worker process lives on from task to task.
     """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from arrflow.llm import licenses, nearest, toxicity, urls
@@ -72,3 +75,14 @@ def test_nearest_is_exact(spark):
         want |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
     assert set(map(tuple, got.collect())) == want
     assert nearest.nearest(vectors.where("false"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_reading_many_texts_takes_little_memory():
+    texts = pa.array(["the sun and a moon over river stone with many small birds " * 20] * 7000)
+    reader = toxicity.Reader(np.zeros(toxicity.SYMBOLS ** toxicity.ORDER, np.float32))
+    tracemalloc.start()
+    try:
+        assert sum(n for n, *_ in reader.features(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()

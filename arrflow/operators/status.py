@@ -59,13 +59,20 @@ def final_status_pairs(attached: DataFrame) -> DataFrame:
                     final_label(c, k).alias("final_status"), "rows"))
 
 
-def by_customer(totals: DataFrame) -> DataFrame:
+#: Ledger lines whose totals one task sorts and labels, on average, at most.
+TASK_LINES = 2_000_000
+
+
+def by_customer(totals: DataFrame, lines: int = 0) -> DataFrame:
     """The totals of each customer in one task.
 
-    There are as many tasks as the session has shuffle partitions. Left to choose,
-    Spark would merge them until a few tasks had to sort most of a large table.
+    There are as many tasks as the session has shuffle partitions, and more for
+    totals of very many ledger ``lines``, so that a task sorts no more the larger
+    the ledger is. Left to choose, Spark would merge them until a few tasks had to
+    sort most of a large table.
     """
-    return totals.repartition(int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer")
+    tasks = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return totals.repartition(max(tasks, -(-lines // TASK_LINES)), "customer")
 
 
 def with_observed_labels(totals: DataFrame, period_cols: list[str] | None = None,
@@ -115,20 +122,20 @@ def with_final_label(labelled: DataFrame, suffix: str = "") -> DataFrame:
 
 
 def tag_observed(totals: DataFrame, period_cols: list[str] | None = None,
-                 order_col: str | None = None) -> DataFrame:
-    """Totals plus customer and final labels."""
-    return with_final_label(with_observed_labels(by_customer(totals), period_cols, order_col))
+                 order_col: str | None = None, lines: int = 0) -> DataFrame:
+    """Totals of so many ledger ``lines`` plus customer and final labels."""
+    return with_final_label(with_observed_labels(by_customer(totals, lines), period_cols, order_col))
 
 
-def restated(totals: DataFrame, states: tuple[str, str] = ("before", "after")) -> DataFrame:
+def restated(totals: DataFrame, states: tuple[str, str] = ("before", "after"), lines: int = 0) -> DataFrame:
     """Keys whose value or labels differ between two states of annual totals.
 
     ``totals`` has the key columns with a value for each of the ``states``
     (``value_before`` and ``value_after``), NULL where a state lacks the key; its
-    labels are then NULL too. NULL equals NULL.
+    labels are then NULL too. NULL equals NULL. ``lines`` is the size of the ledger.
     """
     suffixes = [f"_{state}" for state in states]
-    rows = with_observed_labels(by_customer(totals), states={f"value{suffix}": suffix for suffix in suffixes})
+    rows = with_observed_labels(by_customer(totals, lines), states={f"value{suffix}": suffix for suffix in suffixes})
     for suffix in suffixes:
         rows = with_final_label(rows, suffix)
         present = F.col(f"value{suffix}").isNotNull()

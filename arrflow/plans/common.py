@@ -30,6 +30,11 @@ START_YEAR = 2018
 END_YEAR = 2023
 
 
+def ledger_lines(spark: SparkSession, tables_dir: str) -> int:
+    """How many lines the ledger has; Parquet files say so without being read."""
+    return read_ledger_table(spark, tables_dir).count()
+
+
 def clean_ledger_rows(spark: SparkSession, tables_dir: str,
                       start_year: int = START_YEAR, end_year: int = END_YEAR,
                       ledger: DataFrame | None = None) -> DataFrame:

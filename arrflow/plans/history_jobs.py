@@ -11,7 +11,7 @@ from arrflow.operators import history
 from arrflow.operators import totals as tot
 from arrflow.operators.status import by_customer
 from arrflow.plans.calendar_jobs import CalendarBasis
-from arrflow.plans.common import clean_ctes, totals_of
+from arrflow.plans.common import clean_ctes, ledger_lines, totals_of
 
 
 def billing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def billing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     product: a missing upload or a pause, either of which distorts the movement
     labels. Credit notes are no billing; a month billed at 0 is billed."""
     totals = totals_of(spark, tables_dir, Grain.MONTH).where(~is_credit_note_product(F.col("product")))
-    return history.missing_months(tot.product_arr(by_customer(totals), ["period_index"]),
+    return history.missing_months(tot.product_arr(by_customer(totals, ledger_lines(spark, tables_dir)), ["period_index"]),
                                   ["customer", "product"])
 
 

@@ -18,7 +18,7 @@ from arrflow.operators import cleaning, status, uploads
 from arrflow.operators import totals as tot
 from arrflow.plans.common import (END_YEAR, START_YEAR, clean_ctes,
                                   final_label_sql, ledger_arr_rows,
-                                  observed_label_sql, totals_of)
+                                  ledger_lines, observed_label_sql, totals_of)
 from arrflow.session import fresh_dir
 from arrflow.sources.ledger import read_ledger_table
 from arrflow.sources.sinks import read_partitioned, write_partitioned
@@ -54,7 +54,7 @@ def product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status.with_observed_labels(status.by_customer(totals_of(spark, tables_dir)))
+    return status.with_observed_labels(status.by_customer(totals_of(spark, tables_dir), ledger_lines(spark, tables_dir)))
 
 
 def attach_customer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,20 +72,23 @@ def final_status_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.final_status_pairs(_attached(spark, tables_dir))
 
 
-def tag_totals(totals: DataFrame, grain: Grain = Grain.YEAR) -> DataFrame:
+def tag_totals(totals: DataFrame, grain: Grain = Grain.YEAR, lines: int = 0) -> DataFrame:
     """Observed-mode labels on totals of any grain (join-free plan)."""
     if grain is Grain.YEAR:
-        return status.tag_observed(totals, ["year"], "year")
-    return status.tag_observed(totals, grain.part_columns, "period_index")
+        return status.tag_observed(totals, ["year"], "year", lines)
+    return status.tag_observed(totals, grain.part_columns, "period_index", lines)
 
 
 def tagged_rows(spark: SparkSession, tables_dir: str,
                 ledger: DataFrame | None = None,
-                start_year: int = START_YEAR, end_year: int = END_YEAR
-                ) -> DataFrame:
-    """The tagged annual totals as a lazy plan (nothing written)."""
+                start_year: int = START_YEAR, end_year: int = END_YEAR,
+                lines: int = 0) -> DataFrame:
+    """The tagged annual totals as a lazy plan (nothing written). ``lines`` is the
+    size of a given ``ledger``, if known."""
+    if ledger is None:
+        lines = ledger_lines(spark, tables_dir)
     return tag_totals(totals_of(spark, tables_dir, Grain.YEAR, ledger=ledger,
-                                start_year=start_year, end_year=end_year))
+                                start_year=start_year, end_year=end_year), lines=lines)
 
 
 def revenue_status(spark: SparkSession, tables_dir: str,
@@ -110,7 +113,7 @@ def tag_ledger(spark: SparkSession, ledger: DataFrame, out: str,
 
 def _periodic_status(spark: SparkSession, tables_dir: str, grain: Grain
                      ) -> DataFrame:
-    return tag_totals(totals_of(spark, tables_dir, grain), grain)
+    return tag_totals(totals_of(spark, tables_dir, grain), grain, ledger_lines(spark, tables_dir))
 
 
 def quarterly_revenue_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +147,8 @@ def late_data_restatements(spark: SparkSession, tables_dir: str,
     (late lines and later loads) arrive. Both states of the totals come from one
     pass over the ledger."""
     early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return status.restated(tot.annual_totals_around(ledger_arr_rows(spark, tables_dir), early))
+    return status.restated(tot.annual_totals_around(ledger_arr_rows(spark, tables_dir), early),
+                           lines=ledger_lines(spark, tables_dir))
 
 
 def duplicate_line_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +156,7 @@ def duplicate_line_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     Copies are counted while the ledger is read, so both states come from one pass."""
     lines = uploads.with_copies(read_ledger_table(spark, tables_dir))
     totals = uploads.annual_totals_once(ledger_arr_rows(spark, tables_dir, ledger=lines))
-    return status.restated(totals, ("all", "once"))
+    return status.restated(totals, ("all", "once"), ledger_lines(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from arrflow.functions.periods import Grain
+from arrflow.operators import status
 from arrflow.plans import calendar_jobs, effects_jobs, history_jobs, status_jobs
 from tests.small_ledger import ledger_rows, write_tables
 
@@ -76,3 +77,12 @@ def test_both_states_of_the_totals_share_their_sorts(spark, tables):
 
 def test_billing_gaps_are_found_in_tasks_of_their_own(spark, tables):
     assert plan_of(history_jobs.billing_gaps(spark, tables)).count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.mark.parametrize("job", [
+    status_jobs.late_data_restatements, status_jobs.monthly_revenue_status], ids=lambda j: j.__name__)
+def test_larger_ledgers_are_labelled_in_more_tasks(spark, tables, job, monkeypatch):
+    monkeypatch.setattr(status, "TASK_LINES", 1)
+    lines = spark.read.parquet(f"{tables}/ledger.parquet").count()
+    assert lines > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {lines}), REPARTITION_BY_NUM" in plan_of(job(spark, tables))

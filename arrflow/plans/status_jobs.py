@@ -10,7 +10,7 @@ writes the tagged table partitioned by year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arrflow.functions.periods import Grain
@@ -103,10 +103,12 @@ def revenue_status(spark: SparkSession, tables_dir: str,
 def tag_ledger(spark: SparkSession, ledger: DataFrame, out: str,
                start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     """Write the quarantine table and the tagged annual totals of any ledger,
-    from Parquet or CSV uploads, under ``out``; return the tagged table."""
-    cleaning.quarantine(ledger).write.mode("overwrite").parquet(
+    from Parquet or CSV uploads, under ``out``; return the tagged table. Lines are
+    counted on the way to the quarantine table."""
+    counted = Observation()
+    cleaning.quarantine(ledger.observe(counted, F.count(F.lit(1)).alias("lines"))).write.mode("overwrite").parquet(
         f"{out}/quarantine")
-    tagged = tagged_rows(spark, "", ledger, start_year, end_year)
+    tagged = tagged_rows(spark, "", ledger, start_year, end_year, counted.get["lines"])
     write_partitioned(tagged, f"{out}/tagged", "year")
     return read_partitioned(spark, f"{out}/tagged", like=tagged)
 

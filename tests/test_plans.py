@@ -86,3 +86,12 @@ def test_larger_ledgers_are_labelled_in_more_tasks(spark, tables, job, monkeypat
     lines = spark.read.parquet(f"{tables}/ledger.parquet").count()
     assert lines > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f", {lines}), REPARTITION_BY_NUM" in plan_of(job(spark, tables))
+
+
+def test_uploads_are_counted_on_the_way(spark, tables, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(status, "by_customer", lambda totals, lines=0: seen.append(lines) or totals.repartition(2, "customer"))
+    ledger = spark.read.parquet(f"{tables}/ledger.parquet")
+    status_jobs.tag_ledger(spark, ledger, f"{scratch}/tagged")
+    status_jobs.tag_ledger(spark, ledger.limit(0), f"{scratch}/empty")
+    assert seen == [ledger.count(), 0]

@@ -73,12 +73,12 @@ def merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
     and return the new version number (the same number when every file was
     already applied, in which case nothing is written)."""
     _, version = _existing(spark, table_dir)
-    fresh = lines.join(read_applied_files(spark, table_dir), "source_file", "left_anti").persist()
+    fresh = lines.join(read_applied_files(spark, table_dir), "source_file", "left_anti")
+    files = fresh.select("source_file").distinct().persist()
     try:
-        files = fresh.select("source_file").distinct()
         if files.isEmpty():
             return version
         return _fold(BucketedTable(spark, table_dir, bucket_rows), version + 1,
                      running_totals(fresh, start_year, end_year), files)
     finally:
-        fresh.unpersist()
+        files.unpersist()

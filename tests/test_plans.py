@@ -9,7 +9,7 @@ import pytest
 
 from arrflow.functions.periods import Grain
 from arrflow.operators import status
-from arrflow.plans import calendar_jobs, effects_jobs, history_jobs, status_jobs
+from arrflow.plans import calendar_jobs, effects_jobs, history_jobs, status_jobs, totals_jobs
 from tests.small_ledger import ledger_rows, write_tables
 
 
@@ -95,3 +95,9 @@ def test_uploads_are_counted_on_the_way(spark, tables, scratch, monkeypatch):
     status_jobs.tag_ledger(spark, ledger, f"{scratch}/tagged")
     status_jobs.tag_ledger(spark, ledger.limit(0), f"{scratch}/empty")
     assert seen == [ledger.count(), 0]
+
+
+def test_date_text_is_parsed_once_for_the_review_years(spark, tables):
+    plan = plan_of(totals_jobs.annual_totals(spark, tables))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert len(filters) == 1 and filters[0].count("gettimestamp(") == 1
